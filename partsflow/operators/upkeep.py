@@ -107,10 +107,11 @@ def cascade_delete(tables: dict[str, DataFrame], ids: DataFrame) -> tuple[DataFr
                        F.concat_ws("|", F.col("request_id").cast("string"), "username").alias("row_key")),
     ]).distinct()
     kept = {
-        "request_history": req.join(ids.withColumnRenamed("request_id", "id"), "id", "left_anti"),
-        "request_comments": com.join(ids, "request_id", "left_anti"),
-        "attachments": att.join(ids, "request_id", "left_anti"),
-        "discussion_read": rd.join(ids, "request_id", "left_anti"),
+        "request_history": req.join(ids.withColumnRenamed("request_id", "id"), "id", "left_anti")
+        .select(*req.columns),
+        "request_comments": com.join(ids, "request_id", "left_anti").select(*com.columns),
+        "attachments": att.join(ids, "request_id", "left_anti").select(*att.columns),
+        "discussion_read": rd.join(ids, "request_id", "left_anti").select(*rd.columns),
     }
     return removed, kept
 
