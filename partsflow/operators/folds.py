@@ -1,0 +1,55 @@
+"""Ordered greedy folds over a running stock.
+
+Approvals and single-product removals share one rule: walk a product's
+commands in time order and take each one whose amount the running stock
+still covers.  That is a sequential fold per product, not a running sum
+(a refused command leaves the stock for later ones), so it runs as one
+pass over each partition after routing rows by product and sorting them by
+time.  Rows stream through in Arrow batches; the only state is the current
+product's stock and the items it already took, so memory does not grow
+with a product's history.
+"""
+
+from __future__ import annotations
+
+from typing import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+
+FOLD_SCHEMA = "row_id BIGINT, applied BOOLEAN, stock_after BIGINT"
+
+
+def greedy_fold(df: DataFrame, key: str, start: str, amount: str, item: str, row_id: str,
+                order: list[str]) -> DataFrame:
+    """For every row: whether it was taken and the key's stock after it.
+
+    ``start`` is the key's opening stock (the same on all its rows), an
+    ``item`` is taken at most once, and ``row_id`` must be unique.
+    """
+    # Defined here so that it ships with the job by value and the executors
+    # need no copy of this package.
+    def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key = None
+        stock = 0
+        taken: set = set()
+        for pdf in batches:
+            applied, after = [], []
+            for k, start, amount, item in zip(pdf["_key"], pdf["_start"], pdf["_amount"], pdf["_item"]):
+                if k != key:
+                    key, stock, taken = k, int(start), set()
+                ok = item not in taken and not pd.isna(amount) and amount <= stock
+                if ok:
+                    stock -= int(amount)
+                    taken.add(item)
+                applied.append(ok)
+                after.append(stock)
+            yield pd.DataFrame({"row_id": pdf["_row"].astype("int64"),
+                                "applied": pd.array(applied, dtype="bool"),
+                                "stock_after": pd.array(after, dtype="int64")})
+
+    routed = df.select(
+        df[key].alias("_key"), df[start].alias("_start"), df[amount].alias("_amount"),
+        df[item].alias("_item"), df[row_id].alias("_row"), *[df[o].alias(f"_o{i}") for i, o in enumerate(order)],
+    ).repartition("_key").sortWithinPartitions("_key", *[f"_o{i}" for i in range(len(order))])
+    return routed.select("_key", "_start", "_amount", "_item", "_row").mapInPandas(_fold, FOLD_SCHEMA)
