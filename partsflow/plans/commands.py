@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsflow.operators import decisions, forms, movements
+from partsflow.operators import ledger as ledger_ops
 from partsflow.plans import sqltext as s
 from partsflow.sources import read_table
 
@@ -287,3 +288,16 @@ FROM form_posts f
 WHERE f.action = 'comment' AND EXISTS (SELECT 1 FROM users u WHERE u.username = f.actor)
   AND {_REQ_ID} IN (SELECT id FROM request_history)
 """
+
+
+def build_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted edits, issues, returns, receipts and removals of the form
+    log merged into one ledger with chained levels per product."""
+    posts, products, users, requests, ledger = _t(
+        spark, root, "form_posts", "products", "users", "request_history", "stock_history")
+    edits = movements.edit_products(posts, products, users)
+    issues = decisions.applied_approvals(posts, products, users, requests).withColumnRenamed("request_id", "id")
+    returns = decisions.return_remaining(posts, products, users, requests)
+    receipts = movements.receive_stock(posts, products, users, ledger)
+    removals = movements.removal_movements(posts, products, users)
+    return ledger_ops.chain_levels(ledger_ops.movement_rows(edits, issues, returns, receipts, removals), products)

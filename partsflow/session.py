@@ -9,15 +9,19 @@ from pyspark.sql import SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
-                  app_name: str = "partsflow") -> SparkSession:
+                  app_name: str = "partsflow", checkpoint: str | None = None) -> SparkSession:
     """A local session with the settings the jobs assume.
 
     On a cluster, build the session from the cluster's own configuration
-    instead; the jobs only rely on UTC as session time zone.
+    instead (with ``spark.checkpoint.dir`` on shared storage); the jobs only
+    rely on UTC as session time zone.
     """
     parts = shuffle_partitions or cores
+    builder = SparkSession.builder
+    if checkpoint:
+        builder = builder.config("spark.checkpoint.dir", checkpoint)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
@@ -35,20 +39,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
     A cluster names it in ``spark.checkpoint.dir``; that setting is always
-    used when present.  Only when it is unset (a local trial) a fresh
-    folder is made and registered.
+    used when present.  Only a local session without it (a trial run) gets
+    a fresh folder of its own; a cluster session without it is an error,
+    since a machine-local folder would not survive a lost executor.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    current = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
     if current:
         return current
-    path = tempfile.mkdtemp(prefix="partsflow-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="partsflow-ckpt-"))
+    return sc.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -54,10 +55,14 @@ def _partial_writer(path: str):
 
 
 def _read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if not os.path.exists(path) and not path.startswith(("hdfs:", "s3", "gs:", "abfs")):
-        return spark.createDataFrame([], schema)
+    """The sink's rows; empty when the feed has not written anything yet."""
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]
-    return spark.read.parquet(path).select(*cols)
+    try:
+        return spark.read.parquet(path).select(*cols)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
 
 
 # -- low-stock alerts ---------------------------------------------------------

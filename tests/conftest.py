@@ -13,12 +13,9 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=8, shuffle_partitions=8, app_name="partsflow-tests")
+    session = local_session(cores=8, shuffle_partitions=8, app_name="partsflow-tests",
+                            checkpoint=tempfile.mkdtemp(prefix="partsflow-test-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="partsflow-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", path)
-        session.sparkContext.setCheckpointDir(path)
     yield session
     session.stop()
 
