@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from partsflow.operators import checklist
 from partsflow.operators import jobs as ops
 from partsflow.sources import read_table
 
@@ -62,3 +64,20 @@ SELECT assigned_to,
        CAST(count(*) FILTER (WHERE due_date IS NULL) AS BIGINT) AS no_due_date
 FROM job_assignment GROUP BY assigned_to
 """
+
+
+def checklist_answers(spark: SparkSession, root: str, *, submissions: str | None = None) -> DataFrame:
+    """Inspection checklists expanded to one row per section item.
+
+    Submitted checklists are read from ``submissions`` (a Parquet table of
+    job_id, submitted_by, data, submitted_at), by default
+    ``<root>/job_submissions.parquet`` when present; without any, every job
+    lists its items unanswered.
+    """
+    path = submissions or f"{root}/job_submissions.parquet"
+    try:
+        spark.read.parquet(path).schema
+        subs = spark.read.schema(checklist.SUBMISSION_SCHEMA).parquet(path)
+    except AnalysisException:
+        subs = spark.createDataFrame([], checklist.SUBMISSION_SCHEMA)
+    return checklist.checklist_answers(read_table(spark, root, "job_assignment"), subs)
