@@ -54,3 +54,20 @@ def wall_clock_instant(ts) -> Column:
 def epoch_seconds(ts) -> Column:
     """Whole seconds since 1970-01-01 00:00 UTC of a local wall-clock time."""
     return F.unix_seconds(wall_clock_instant(ts))
+
+
+def text_on_or_after(col: str, day) -> Column:
+    """A superset of ``parse_local_time(col) >= day 00:00`` on the raw text,
+    simple enough to reach the Parquet scan as a pushed filter.
+
+    A parseable text starts with its date, so it compares as a string
+    against the day; texts with leading blanks sort before '0' and are kept
+    for the exact test that follows.
+    """
+    c = F.col(col)
+    return (c >= F.lit(day.isoformat())) | (c < F.lit("0"))
+
+
+def text_before(col: str, day) -> Column:
+    """A pushable superset of ``parse_local_time(col) < day 00:00``."""
+    return F.col(col) < F.lit(day.isoformat())

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from partsflow.functions.times import report_day
+from partsflow.functions.times import report_day, text_on_or_after
 from partsflow.operators.conform import typed_ledger, typed_requests
 from partsflow.operators.ranking import first_positions
 
@@ -21,10 +21,8 @@ def _window_start(as_of: dt.date, days: int = WINDOW_DAYS) -> dt.datetime:
 
 
 def _approved_since(requests: DataFrame, start: dt.datetime) -> DataFrame:
-    return typed_requests(requests).filter(
-        (F.col("status") == "approved")
-        & (F.col("decision_ts") >= F.lit(start).cast("timestamp_ntz"))
-    )
+    lines = requests.filter((F.col("status") == "approved") & text_on_or_after("decision_at", start.date()))
+    return typed_requests(lines).filter(F.col("decision_ts") >= F.lit(start).cast("timestamp_ntz"))
 
 
 def top_requested(requests: DataFrame, as_of: dt.date, k: int = 10) -> DataFrame:
@@ -75,7 +73,8 @@ def usage_analytics(products: DataFrame, requests: DataFrame, ledger: DataFrame,
         .agg(F.sum("quantity").alias("approved_qty"))
     )
     moved = (
-        typed_ledger(ledger).filter(F.col("changed_ts") >= ts_start)
+        typed_ledger(ledger.filter(text_on_or_after("changed_at", start_day)))
+        .filter(F.col("changed_ts") >= ts_start)
         .groupBy(F.col("product_name").alias("name"), report_day("changed_ts").alias("day"))
         .agg(F.sum("change_amount").alias("ledger_change"))
     )

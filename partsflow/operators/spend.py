@@ -14,11 +14,20 @@ from pyspark.sql import functions as F
 
 from partsflow.functions.money import MONEY, zero_money
 from partsflow.functions.text import like_contains, trim_ws
+from partsflow.functions.times import text_before, text_on_or_after
 from partsflow.operators.conform import typed_requests
 
 
-def _approved(requests: DataFrame) -> DataFrame:
-    return typed_requests(requests).filter(F.col("status") == "approved")
+def _approved(requests: DataFrame, since: dt.date | None = None,
+              until: dt.date | None = None) -> DataFrame:
+    """Approved lines, typed; optional date bounds are first applied to the
+    raw text as pushable supersets, then exactly on the parsed time."""
+    lines = requests.filter(F.col("status") == "approved")
+    if since is not None:
+        lines = lines.filter(text_on_or_after("decision_at", since))
+    if until is not None:
+        lines = lines.filter(text_before("decision_at", until + dt.timedelta(days=1)))
+    return typed_requests(lines)
 
 
 def spend_budget(products: DataFrame, requests: DataFrame, as_of: dt.date,
@@ -28,7 +37,7 @@ def spend_budget(products: DataFrame, requests: DataFrame, as_of: dt.date,
     on ``as_of``.  Names matching ``q`` without such lines show zeros."""
     start = as_of - dt.timedelta(days=days)
     per_product = (
-        _approved(requests)
+        _approved(requests, start, as_of)
         .filter(F.to_date("decision_ts").between(F.lit(start), F.lit(as_of)))
         .groupBy("product_id")
         .agg(
@@ -60,12 +69,12 @@ def spend_trend(requests: DataFrame, as_of: dt.datetime, days: int = 30,
                 product: str | None = None) -> DataFrame:
     """Per (stored product name, decision date): units used and spend after
     tax, since ``as_of - days x 24 h`` (all time when days <= 0)."""
-    lines = _approved(requests)
     if days > 0:
         cutoff = as_of - dt.timedelta(days=days)
+        lines = _approved(requests, cutoff.date())
         lines = lines.filter(F.col("decision_ts") >= F.lit(cutoff).cast("timestamp_ntz"))
     else:
-        lines = lines.filter(F.col("decision_ts").isNotNull())
+        lines = _approved(requests).filter(F.col("decision_ts").isNotNull())
     if product is not None:
         lines = lines.filter(F.col("product_name") == F.lit(product))
     return lines.groupBy("product_name", F.to_date("decision_ts").alias("day")).agg(

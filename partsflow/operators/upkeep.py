@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partsflow.functions.text import file_extension
+from partsflow.functions.times import text_before
 from partsflow.operators.conform import typed_requests
 from partsflow.operators.ranking import with_position
 
@@ -41,43 +42,67 @@ DOMAINS = {
 }
 
 
-def _violations(df: DataFrame, table: str, rule: str, cond) -> DataFrame:
-    return df.filter(cond).select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                                  F.col("id").cast("string").alias("row_key"))
+def _rules_per_row(df: DataFrame, table: str, rules: list[tuple[str, F.Column]]) -> DataFrame:
+    """One pass over a table: each row's broken rules, one output row each."""
+    broken = F.filter(F.array(*[F.when(cond, F.lit(rule)) for rule, cond in rules]), lambda r: r.isNotNull())
+    return df.select(F.lit(table).alias("table_name"), F.explode(broken).alias("rule"),
+                     F.col("id").cast("string").alias("row_key"))
+
+
+def _missing(df: DataFrame, col: str, keys: DataFrame, key: str, flag: str) -> DataFrame:
+    """Adds ``flag``: the row's non-NULL ``col`` has no match in ``keys``."""
+    present = keys.select(F.col(key).alias(f"_k_{flag}")).filter(F.col(f"_k_{flag}").isNotNull()).distinct() \
+        .withColumn(flag, F.lit(False))
+    out = df.join(present, df[col] == present[f"_k_{flag}"], "left").drop(f"_k_{flag}")
+    return out.withColumn(flag, F.col(col).isNotNull() & F.col(flag).isNull())
 
 
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per (table, rule, row id) breaking a declared rule: required
-    values, allowed values, unique usernames and references."""
-    parts = []
-    for table, cols in NOT_NULL.items():
-        for c in cols:
-            parts.append(_violations(tables[table], table, f"not_null:{c}", F.col(c).isNull()))
-    for (table, c), allowed in DOMAINS.items():
-        parts.append(_violations(tables[table], table, f"domain:{c}",
-                                 F.col(c).isNotNull() & ~F.col(c).isin(*allowed)))
-    users = tables["users"]
-    repeated = users.groupBy("username").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
-    parts.append(_violations(users.join(repeated.select("username"), "username", "left_semi"),
-                             "users", "unique:username", F.lit(True)))
-    product_ids = tables["products"].select(F.col("id").alias("product_id"))
-    for table in ("request_history", "stock_history"):
-        t = tables[table].filter(F.col("product_id").isNotNull())
-        parts.append(_violations(t.join(product_ids, "product_id", "left_anti"), table,
-                                 "fk:product_id", F.lit(True)))
-    names = users.select("username")
-    parts.append(_violations(tables["request_history"].join(names, "username", "left_anti"),
-                             "request_history", "fk:username", F.lit(True)))
-    request_ids = tables["request_history"].select(F.col("id").alias("request_id"))
+    values, allowed values, unique usernames and references.
+
+    Each table is read once: its row-level rules become an array of broken
+    rule names per row, and each reference check is one left join against
+    the distinct keys it points at.
+    """
+    def base_rules(table):
+        rules = [(f"not_null:{c}", F.col(c).isNull()) for c in NOT_NULL.get(table, [])]
+        rules += [(f"domain:{c}", F.col(c).isNotNull() & ~F.col(c).isin(*allowed))
+                  for (t, c), allowed in DOMAINS.items() if t == table]
+        return rules
+
+    products, users = tables["products"], tables["users"]
+    requests = tables["request_history"]
+    parts = [_rules_per_row(products, "products", base_rules("products"))]
+
+    repeated = users.groupBy("username").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1") \
+        .select(F.col("username").alias("_dup"), F.lit(True).alias("_is_dup"))
+    u = users.join(repeated, users["username"] == repeated["_dup"], "left")
+    parts.append(_rules_per_row(u, "users", base_rules("users")
+                                + [("unique:username", F.coalesce(F.col("_is_dup"), F.lit(False)))]))
+
+    r = _missing(requests, "product_id", products, "id", "_no_product")
+    r = _missing(r, "username", users, "username", "_no_user")
+    r = r.withColumn("_no_user", F.col("_no_user") | F.col("username").isNull())
+    parts.append(_rules_per_row(r, "request_history", base_rules("request_history")
+                                + [("fk:product_id", F.col("_no_product")), ("fk:username", F.col("_no_user"))]))
+
+    ledger = _missing(tables["stock_history"], "product_id", products, "id", "_no_product")
+    parts.append(_rules_per_row(ledger, "stock_history", [("fk:product_id", F.col("_no_product"))]))
+
     for table in ("request_comments", "attachments"):
-        parts.append(_violations(tables[table].join(request_ids, "request_id", "left_anti"),
-                                 table, "fk:request_id", F.lit(True)))
+        t = _missing(tables[table], "request_id", requests, "id", "_no_request")
+        t = t.withColumn("_no_request", F.col("_no_request") | F.col("request_id").isNull())
+        parts.append(_rules_per_row(t, table, [("fk:request_id", F.col("_no_request"))]))
+
+    parts.append(_rules_per_row(tables["job_assignment"], "job_assignment", base_rules("job_assignment")))
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
 def old_rejections(requests: DataFrame, before: dt.datetime) -> DataFrame:
     """Ids of rejected requests decided before ``before``."""
-    return typed_requests(requests).filter(
+    lines = requests.filter(text_before("decision_at", before.date() + dt.timedelta(days=1)))
+    return typed_requests(lines).filter(
         (F.col("status") == "rejected")
         & (F.col("decision_ts") < F.lit(before).cast("timestamp_ntz"))).select("id")
 

@@ -48,8 +48,8 @@ def stream_pending_queue(spark: SparkSession, root: str, *, work: str | None = N
     """The pending queue after the decisions of the form-log stream."""
     w = _work(spark, work, "pending-queue")
     requests = read_table(spark, root, "request_history")
-    feeds.start_pending_queue(spark, root, read_table(spark, root, "users"), requests,
-                              f"{w}/sink", f"{w}/ckpt")
+    feeds.start_pending_queue(spark, root, read_table(spark, root, "products"),
+                              read_table(spark, root, "users"), requests, f"{w}/sink", f"{w}/ckpt")
     return feeds.pending_queue_table(spark, requests, f"{w}/sink")
 
 

@@ -122,50 +122,65 @@ def attendance_table(spark: SparkSession, sink: str) -> DataFrame:
 
 # -- the admin's pending queue -----------------------------------------------
 
-DECISION_STATE = "first_seq BIGINT, action STRING, decided_by STRING, decided_at TIMESTAMP_NTZ"
-DECISION_OUT = ("request_id BIGINT, first_seq BIGINT, action STRING, decided_by STRING, "
-                "decided_at TIMESTAMP_NTZ")
-
-
-def _first_decision(key, batches, state):
-    """Keep the earliest decision seen for one request; emit it once."""
-    best = None
-    if state.exists:
-        best = state.get
-    emitted_before = best is not None
-    for pdf in batches:
-        for row in pdf.sort_values(["decided_at", "first_seq"]).itertuples(index=False):
-            cand = (row.first_seq, row.action, row.decided_by, row.decided_at)
-            if best is None or (cand[3], cand[0]) < (best[3], best[0]):
-                best = cand
-    if best is None:
-        return
-    state.update(best)
-    if not emitted_before:
-        yield pd.DataFrame({"request_id": [key[0]], "first_seq": [best[0]], "action": [best[1]],
-                            "decided_by": [best[2]], "decided_at": [best[3]]})
-
-
-def start_pending_queue(spark: SparkSession, source: str, users: DataFrame, requests: DataFrame,
-                        sink: str, checkpoint: str, available_now: bool = True):
-    """Track the first admin decision of every pending request as approve
-    and reject posts stream in; each request leaves the queue once."""
+QUEUE_STATE = "stock BIGINT, decided ARRAY<BIGINT>"
+QUEUE_OUT = ("request_id BIGINT, product_id BIGINT, seq BIGINT, action STRING, decided_by STRING, "
+             "decided_at TIMESTAMP_NTZ, stock_after BIGINT")
+
+
+def start_pending_queue(spark: SparkSession, source: str, products: DataFrame, users: DataFrame,
+                        requests: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
+    """Keep the admin's pending queue current as decisions stream in.
+
+    State is kept per product: its running stock and the requests already
+    decided.  Within each micro-batch a product's approve and reject posts
+    apply in (posted_at, seq) order: a rejection takes a still-pending
+    request off the queue; an approval does so only when the running stock
+    covers it (otherwise the line stays pending and may be approved later).
+    Posts arriving in a later micro-batch apply after the earlier ones.
+    """
+    # Defined here so that it ships with the job by value.
+    def _decide(key, batches, state):
+        if state.exists:
+            stock, decided = state.get
+            decided = set(decided)
+        else:
+            stock, decided = None, set()
+        out = []
+        for pdf in batches:
+            if stock is None and len(pdf):
+                stock = int(pdf["start_stock"].iloc[0])
+            for row in pdf.sort_values(["posted_at", "seq"]).itertuples(index=False):
+                if row.request_id in decided:
+                    continue
+                if row.action == "approve":
+                    if row.quantity > stock:
+                        continue
+                    stock -= int(row.quantity)
+                decided.add(row.request_id)
+                out.append((row.request_id, key[0], row.seq, row.action, row.actor, row.posted_at, stock))
+        if stock is not None:
+            state.update((stock, sorted(int(d) for d in decided)))
+        if out:
+            yield pd.DataFrame(out, columns=["request_id", "product_id", "seq", "action", "decided_by",
+                                             "decided_at", "stock_after"])
+
     posts = table_stream(spark, source, "form_posts")
-    pending = requests.filter(F.col("status") == "pending").select(F.col("id").alias("request_id"))
+    pending = requests.filter(F.col("status") == "pending").select(
+        F.col("id").alias("request_id"), "product_id", "quantity")
+    opening = products.select(F.col("id").alias("product_id"), F.col("quantity").alias("start_stock"))
     decisions = with_role(posts.filter(F.col("action").isin("approve", "reject")), users) \
         .filter(F.col("actor_role") == "admin").select(
-            request_ref().alias("request_id"), F.col("seq").alias("first_seq"), "action",
-            F.col("actor").alias("decided_by"), F.col("posted_at").alias("decided_at")) \
-        .join(pending, "request_id")
-    leaving = decisions.groupBy("request_id").applyInPandasWithState(
-        _first_decision, DECISION_OUT, DECISION_STATE, "append", GroupStateTimeout.NoTimeout)
+            request_ref().alias("request_id"), "seq", "action", "actor", "posted_at") \
+        .join(pending, "request_id").join(opening, "product_id")
+    leaving = decisions.groupBy("product_id").applyInPandasWithState(
+        _decide, QUEUE_OUT, QUEUE_STATE, "append", GroupStateTimeout.NoTimeout)
     return _run(leaving.writeStream.format("parquet").outputMode("append").option("path", sink),
                 checkpoint, available_now)
 
 
 def pending_queue_table(spark: SparkSession, requests: DataFrame, sink: str) -> DataFrame:
     """Pending lines not yet decided by the stream, newest first."""
-    left = _read_parts(spark, sink, DECISION_OUT).select("request_id")
+    left = _read_parts(spark, sink, QUEUE_OUT).select("request_id")
     pending = requests.filter(F.col("status") == "pending")
     return pending.join(left, pending["id"] == left["request_id"], "left_anti").select(
         "id", "username", "product_id", "product_name", "quantity", "requested_at")

@@ -69,3 +69,10 @@ def test_attendance_stream_equals_batch(spark, root_small):
     got = feeds.attendance_table(spark, f"{work}/sink")
     want = record_logins(posts, users).select("user_id", "att_date").distinct()
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_pending_queue_equals_sequential_replay(spark, root_small):
+    from partsflow.plans.streams import stream_pending_queue
+    from tests import models
+    got = {r.id for r in stream_pending_queue(spark, root_small).collect()}
+    assert got == models.pending_queue(root_small)
