@@ -48,3 +48,26 @@ def with_previous(df: DataFrame, key: str, order: list[str], cols: list[str],
           for c in cols],
         F.when(from_before, F.lit(False)).otherwise(F.col("_first_here")).alias("_first_of_key"))
     return out
+
+
+def with_running_sum(df: DataFrame, keys: list[str], order: list[str], value: str, name: str,
+                     partitions: int | None = None) -> DataFrame:
+    """Adds ``name`` = sum of ``value`` over the rows of the same ``keys``
+    up to and including this row in ``order`` (which must be total within
+    the keys).
+
+    Each range partition sums its slice of a key locally; the totals of a
+    key's earlier slices come from a table with one row per (partition,
+    key), scanned by key, so a hot key costs one row per partition it spans.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_dir(df.sparkSession)
+    staged = df.repartitionByRange(n, *keys, *order).withColumn("_part", F.spark_partition_id()) \
+        .checkpoint(eager=True)
+    upto = Window.partitionBy("_part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = staged.withColumn("_local", F.sum(value).over(upto))
+    slices = staged.groupBy("_part", *keys).agg(F.sum(value).alias("_slice"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carry = slices.select("_part", *keys, F.coalesce(F.sum("_slice").over(earlier), F.lit(0)).alias("_carry"))
+    return local.join(carry, ["_part", *keys]).withColumn(name, F.col("_carry") + F.col("_local")) \
+        .drop("_part", "_local", "_carry")

@@ -24,3 +24,14 @@ def test_previous_row_with_a_hot_key(spark):
     assert spark_rows(got) == spark_rows(want)
     parts = df.repartitionByRange(12, "k", "id").filter("k = 1").select(F.spark_partition_id()).distinct()
     assert parts.count() > 1
+
+
+def test_running_sum_with_a_hot_key(spark):
+    from partsflow.operators.ordered import with_running_sum
+    rng = random.Random(11)
+    rows = [(1 if i % 3 == 0 else rng.randint(2, 30), rng.randint(0, 1), i, rng.randint(-3, 9)) for i in range(2500)]
+    df = spark.createDataFrame(rows, "k BIGINT, g INT, id BIGINT, v BIGINT")
+    got = with_running_sum(df, ["k", "g"], ["id"], "v", "run", partitions=10).select("k", "g", "id", "run")
+    w = Window.partitionBy("k", "g").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.select("k", "g", "id", F.sum("v").over(w).alias("run"))
+    assert spark_rows(got) == spark_rows(want)
