@@ -9,6 +9,7 @@ from partsflow.functions.text import decimal_number, file_extension, trim_ws
 from partsflow.functions.times import epoch_seconds, seconds_text, wall_clock_instant
 from partsflow.operators import commands as c
 from partsflow.operators.accounts import roles_by_name
+from partsflow.operators.ordered import with_running_sum
 from partsflow.operators.ranking import with_position
 from partsflow.operators.upkeep import ALLOWED_EXTENSIONS
 
@@ -114,10 +115,9 @@ def _cart_events(posts: DataFrame, users: DataFrame, products: DataFrame) -> Dat
                    c.number("quantity").alias("quantity"),
                    c.field("reason").alias("reason"), c.field("sub_reason").alias("sub_reason"),
                    c.field("drone_number").alias("drone_number"))
-    resets = F.col("action").isin("cart_submit", "logout").cast("int")
-    before = Window.partitionBy("actor").orderBy("posted_at", "seq") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    ev = ev.withColumn("epoch", F.coalesce(F.sum(resets).over(before), F.lit(0)))
+    resets = F.col("action").isin("cart_submit", "logout").cast("long")
+    ev = with_running_sum(ev.withColumn("_reset", resets), ["actor"], ["posted_at", "seq"], "_reset", "_resets")
+    ev = ev.withColumn("epoch", F.col("_resets") - F.col("_reset")).drop("_reset", "_resets")
     known = products.select(F.col("id").alias("_pid"), F.col("name").alias("product_name"))
     return ev.join(known, F.col("product_id") == F.col("_pid"), "left").drop("_pid")
 
@@ -127,13 +127,12 @@ def _cart_lines(events: DataFrame) -> DataFrame:
     product after its latest remove within the epoch."""
     adds_removes = events.filter(F.col("action").isin("cart_add", "cart_remove")
                                  & F.col("product_id").isNotNull())
-    removes_before = Window.partitionBy("actor", "epoch", "product_id").orderBy("posted_at", "seq") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    is_remove = (F.col("action") == "cart_remove").cast("int")
-    seg = adds_removes.withColumns({
-        "_seg": F.coalesce(F.sum(is_remove).over(removes_before), F.lit(0)),
-        "_removes": F.sum(is_remove).over(Window.partitionBy("actor", "epoch", "product_id")),
-    })
+    is_remove = (F.col("action") == "cart_remove").cast("long")
+    keys = ["actor", "epoch", "product_id"]
+    seg = with_running_sum(adds_removes.withColumn("_is_remove", is_remove), keys, ["posted_at", "seq"],
+                           "_is_remove", "_removes_upto")
+    totals = seg.groupBy(*keys).agg(F.sum("_is_remove").alias("_removes"))
+    seg = seg.withColumn("_seg", F.col("_removes_upto") - F.col("_is_remove")).join(totals, keys)
     valid_add = seg.filter(
         (F.col("action") == "cart_add") & (F.col("quantity") >= 1) & F.col("product_name").isNotNull()
         & (F.coalesce(F.col("reason"), F.lit("")) != "")
