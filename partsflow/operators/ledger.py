@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partsflow.operators.ordered import with_running_sum
+
 LEDGER_ROW = ["product_id", "kind", "ref", "posted_at", "seq", "amount", "set_level", "remark"]
 
 
@@ -43,22 +45,32 @@ def movement_rows(edits: DataFrame, issues: DataFrame, returns: DataFrame, recei
 def chain_levels(moves: DataFrame, products: DataFrame) -> DataFrame:
     """Chained old and new levels per product, starting from current stock.
 
-    The level after a row is the last edit's level (or the opening stock)
-    plus the deltas since that edit: a running sum restarted at each edit.
+    Each edit opens a segment whose base is the level it sets (the opening
+    stock for the segment before the first edit); a row's new level is its
+    segment's base plus the deltas so far in the segment.  The running
+    counts and sums are balanced range-partitioned scans, and segment bases
+    and ends are plain aggregates, so a hot product is never one task.
     """
     start = products.select(F.col("id").alias("product_id"), F.col("quantity").alias("_open"))
-    rows = moves.join(start, "product_id")
-    order = Window.partitionBy("product_id").orderBy("posted_at", "seq", "kind")
-    upto = order.rowsBetween(Window.unboundedPreceding, 0)
-    is_edit = F.col("set_level").isNotNull()
-    rows = rows.withColumn("_segment", F.sum(is_edit.cast("int")).over(upto))
-    seg = Window.partitionBy("product_id", "_segment").orderBy("posted_at", "seq", "kind") \
-        .rowsBetween(Window.unboundedPreceding, 0)
-    base = F.first(F.coalesce("set_level", "_open"), ignorenulls=False).over(seg)
-    base = F.when(F.col("_segment") == 0, F.col("_open")).otherwise(base)
-    new_level = base + F.coalesce(F.sum("amount").over(seg), F.lit(0))
-    chained = rows.withColumn("new_quantity", new_level.cast("int"))
-    prev = F.lag("new_quantity").over(order)
-    return chained.withColumn("old_quantity", F.coalesce(prev, F.col("_open")).cast("int")).select(
+    order = ["posted_at", "seq", "kind", "ref"]
+    rows = moves.join(start, "product_id").withColumns({
+        "_is_edit": F.col("set_level").isNotNull().cast("long"),
+        "_delta": F.when(F.col("set_level").isNull(), F.coalesce("amount", F.lit(0))).otherwise(F.lit(0))
+        .cast("long"),
+    })
+    rows = with_running_sum(rows, ["product_id"], order, "_is_edit", "_segment")
+    rows = with_running_sum(rows, ["product_id", "_segment"], order, "_delta", "_within")
+    segments = rows.groupBy("product_id", "_segment").agg(
+        F.first("_open").alias("_open"), F.max("set_level").alias("_set"), F.sum("_delta").alias("_total"))
+    segments = segments.withColumn(
+        "_base", F.when(F.col("_segment") == 0, F.col("_open")).otherwise(F.col("_set")))
+    bases = segments.select("product_id", "_segment", "_base")
+    ends = segments.select("product_id", (F.col("_segment") + 1).alias("_segment"),
+                           (F.col("_base") + F.col("_total")).alias("_end_before"))
+    chained = rows.join(bases, ["product_id", "_segment"]).join(ends, ["product_id", "_segment"], "left") \
+        .withColumn("new_quantity", (F.col("_base") + F.col("_within")).cast("int"))
+    old = F.when(F.col("_is_edit") == 1, F.coalesce("_end_before", "_open")) \
+        .otherwise(F.col("new_quantity") - F.col("_delta"))
+    return chained.withColumn("old_quantity", old.cast("int")).select(
         "product_id", "kind", "ref", "posted_at", "seq", "old_quantity", "new_quantity",
         (F.col("new_quantity") - F.col("old_quantity")).cast("int").alias("change_amount"), "remark")

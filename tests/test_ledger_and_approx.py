@@ -68,3 +68,20 @@ def test_active_pingers_within_two_percent(spark, request, which):
     assert set(got) == set(exact)
     for day, users in got.items():
         assert abs(users - exact[day]) <= 0.02 * exact[day]
+
+
+def test_built_ledger_chains_on_real_log(spark, root_small):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from partsflow.plans import commands
+    from partsflow.sources import read_table
+    led = commands.build_ledger(spark, root_small)
+    opening = read_table(spark, root_small, "products").select(F.col("id").alias("product_id"), "quantity")
+    w = Window.partitionBy("product_id").orderBy("posted_at", "seq", "kind", "ref")
+    checked = led.join(opening, "product_id").select(
+        "old_quantity", "new_quantity", "change_amount",
+        F.coalesce(F.lag("new_quantity").over(w), F.col("quantity")).alias("expected_old"))
+    bad = checked.filter((F.col("old_quantity") != F.col("expected_old"))
+                         | (F.col("new_quantity") - F.col("old_quantity") != F.col("change_amount")))
+    assert led.count() > 0 and bad.count() == 0
