@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partsflow.operators import decisions, forms, movements
+from partsflow.operators import decisions, forms, movements, outbox
 from partsflow.operators import ledger as ledger_ops
 from partsflow.plans import sqltext as s
 from partsflow.sources import read_table
@@ -301,3 +301,12 @@ def build_ledger(spark: SparkSession, root: str) -> DataFrame:
     receipts = movements.receive_stock(posts, products, users, ledger)
     removals = movements.removal_movements(posts, products, users)
     return ledger_ops.chain_levels(ledger_ops.movement_rows(edits, issues, returns, receipts, removals), products)
+
+
+def admin_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Outbox mails to admins: one per cart submission and one per applied
+    stock-removal batch, listing their lines."""
+    posts, products, users, requests = _t(spark, root, "form_posts", "products", "users", "request_history")
+    lines = forms.cart_to_requests(posts, users, products, requests)
+    removed = movements.removal_movements(posts, products, users)
+    return outbox.submission_digests(lines, users).unionByName(outbox.removal_digests(removed, users))
