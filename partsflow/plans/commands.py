@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partsflow.operators import decisions, forms, movements, outbox
+from partsflow.operators import decisions, forms, movements, outbox, refusals
 from partsflow.operators import ledger as ledger_ops
 from partsflow.plans import sqltext as s
 from partsflow.sources import read_table
@@ -310,3 +310,10 @@ def admin_digests(spark: SparkSession, root: str) -> DataFrame:
     lines = forms.cart_to_requests(posts, users, products, requests)
     removed = movements.removal_movements(posts, products, users)
     return outbox.submission_digests(lines, users).unionByName(outbox.removal_digests(removed, users))
+
+
+def refused_commands(spark: SparkSession, root: str) -> DataFrame:
+    """Every form post that changed nothing, with the rule it broke."""
+    posts, products, users, requests, jobs, ledger = _t(
+        spark, root, "form_posts", "products", "users", "request_history", "job_assignment", "stock_history")
+    return refusals.refused_commands(posts, products, users, requests, jobs, ledger)
