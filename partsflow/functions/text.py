@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 import unicodedata
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -84,3 +85,28 @@ def decimal_number(col) -> Column:
     """A text read as DOUBLE when, after trimming, it is a decimal number."""
     text = trim_ws(_col(col))
     return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+
+
+def safe_filename(col) -> Column:
+    """A file name made safe for storage keys: Unicode folded to ASCII
+    (NFKD, other characters dropped), path separators and runs of white
+    space turned into '_', anything but letters, digits, '_', '.' and '-'
+    removed, and leading or trailing '.' and '_' stripped.
+
+    The Unicode folding has no built-in Spark function, so it runs as a
+    vectorised pandas UDF over the names only.
+    """
+    def fold(names: pd.Series) -> pd.Series:
+        import re as _re
+        import unicodedata as _ud
+
+        def one(name):
+            if name is None:
+                return None
+            text = _ud.normalize("NFKD", name).encode("ascii", "ignore").decode("ascii")
+            text = text.replace("/", " ").replace("\\", " ")
+            text = _re.sub(r"[^A-Za-z0-9_.-]", "", "_".join(text.split()))
+            return text.strip("._")
+        return names.map(one)
+
+    return F.pandas_udf(fold, "string")(_col(col))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from partsflow.functions.text import decimal_number, file_extension, trim_ws
+from partsflow.functions.text import decimal_number, file_extension, safe_filename, trim_ws
 from partsflow.functions.times import epoch_seconds, seconds_text, wall_clock_instant
 from partsflow.operators import commands as c
 from partsflow.operators.accounts import roles_by_name
@@ -223,3 +223,19 @@ def append_comments(posts: DataFrame, users: DataFrame, requests: DataFrame) ->
         _allowed_files("comment").alias("file_count"))
     return cmds.join(ids, "request_id", "left_semi").select(
         "seq", "request_id", "commenter", "comment_text", "commented_at", "file_count")
+
+
+def cart_attachments(lines: DataFrame, posts: DataFrame) -> DataFrame:
+    """Attachment rows of submitted carts: every accepted file of a
+    submission on every line it created, under ``<request id>/<safe name>``.
+
+    ``lines`` are cart_to_requests rows; the join brings each submission's
+    file list, which is bounded by what one form can upload.
+    """
+    files = posts.select(F.col("seq").alias("submit_seq"), F.col("actor").alias("uploaded_by"),
+                         F.col("posted_at").alias("uploaded_at"), F.posexplode("files").alias("_pos", "_raw"))
+    accepted = files.filter(file_extension("_raw").isin(*ALLOWED_EXTENSIONS["request"])) \
+        .withColumn("filename", safe_filename("_raw")).filter(F.col("filename") != "")
+    return lines.select(F.col("id").alias("request_id"), "submit_seq").join(accepted, "submit_seq").select(
+        "request_id", "filename", F.concat_ws("/", F.col("request_id").cast("string"), "filename")
+        .alias("stored_path"), "uploaded_by", "uploaded_at", "_pos")

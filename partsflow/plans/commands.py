@@ -10,6 +10,7 @@ from partsflow.operators import decisions, forms, movements, outbox, refusals
 from partsflow.operators import ledger as ledger_ops
 from partsflow.plans import sqltext as s
 from partsflow.sources import read_table
+from partsflow.sources.sinks import write_parquet
 
 
 def _t(spark, root, *names):
@@ -317,3 +318,16 @@ def refused_commands(spark: SparkSession, root: str) -> DataFrame:
     posts, products, users, requests, jobs, ledger = _t(
         spark, root, "form_posts", "products", "users", "request_history", "job_assignment", "stock_history")
     return refusals.refused_commands(posts, products, users, requests, jobs, ledger)
+
+
+def write_cart_to_requests(spark: SparkSession, root: str, out: str) -> None:
+    """Write the new request lines, one attachment row per (line, accepted
+    file) and the refused cart adds."""
+    posts, users, products, requests = _t(spark, root, "form_posts", "users", "products", "request_history")
+    lines = forms.cart_to_requests(posts, users, products, requests).persist()
+    try:
+        write_parquet(lines, f"{out}/request_lines")
+        write_parquet(forms.cart_attachments(lines, posts).drop("_pos"), f"{out}/attachments")
+        write_parquet(forms.cart_refusals(posts, users, products), f"{out}/refused_adds")
+    finally:
+        lines.unpersist()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from partsflow.operators import listings as ops
 from partsflow.plans import sqltext as s
 from partsflow.sources import read_table
-from partsflow.sources.sinks import write_jsonl, write_parquet
+from partsflow.sources.sinks import write_csv, write_jsonl, write_parquet
 
 
 def request_history_view(spark: SparkSession, root: str, *,
@@ -128,3 +128,19 @@ SELECT id, CAST(json_object('id', id, 'product_id', product_id, 'product_name',
     'requested_at', strftime({s.ts('requested_at')}, '%Y-%m-%d %H:%M:%S')) AS VARCHAR) AS record
 FROM request_history WHERE status = 'pending'
 """
+
+
+# Column labels of the request export, in display order.
+EXPORT_LABELS = [("id", "ID"), ("product_name", "Product"), ("quantity", "Qty"), ("reason", "Reason"),
+                 ("sub_reason", "Sub Reason"), ("drone_number", "Drone No."), ("status", "Status"),
+                 ("requested_at", "Requested At"), ("decision_at", "Decision At"), ("decided_by", "Admin"),
+                 ("username", "Requested By"), ("used", "Used"), ("remaining", "Remaining")]
+
+
+def write_request_export(spark: SparkSession, root: str, out: str, *, q: str = "") -> None:
+    """Every request line matching the search, selected by name under its
+    display label, newest first, as CSV."""
+    rows = read_table(spark, root, "request_history")
+    ids = ops.search_requests(rows, q)
+    chosen = rows.join(ids, "id", "left_semi").orderBy(*ops.newest_first())
+    write_csv(chosen.select(*[F.col(c).alias(label) for c, label in EXPORT_LABELS]), out)
