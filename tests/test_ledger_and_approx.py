@@ -63,7 +63,7 @@ def test_approval_delay_within_rank_error(spark, request, which):
 @pytest.mark.parametrize("which", ["root_small", "root_odd"])
 def test_active_pingers_within_two_percent(spark, request, which):
     root = request.getfixturevalue(which)
-    exact = dict(duck_rows(root, workforce.APPROX_DAILY_ACTIVE_PINGERS_SQL))
+    exact = dict(duck_rows(root, workforce.DAILY_ACTIVE_PINGERS_EXACT_SQL))
     got = {r.day.isoformat(): r.users for r in workforce.approx_daily_active_pingers(spark, root).collect()}
     assert set(got) == set(exact)
     for day, users in got.items():
