@@ -6,7 +6,8 @@ the table spreads over a third of the partitions.  Each partition computes
 its part of the scan locally; the only thing that crosses partitions is one
 row per partition (its last row), which is tiny and bounded by the
 partition count, so it is broadcast.  The range-partitioned rows are
-checkpointed so that every later step sees the same partitioning.
+stored (with their partition number) so every later step sees the same
+partitioning.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from partsflow.session import checkpoint_dir
+from partsflow.session import stored
 
 
 def with_previous(df: DataFrame, key: str, order: list[str], cols: list[str],
@@ -23,11 +24,10 @@ def with_previous(df: DataFrame, key: str, order: list[str], cols: list[str],
     of the same key in ``order`` (NULL on a key's first row).  ``order`` must
     be unique within a key."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    checkpoint_dir(df.sparkSession)
     # Stored once, so the local scans and the per-partition last rows see
     # the very same partition of every row.
-    staged = df.repartitionByRange(n, key, *order).withColumn("_part", F.spark_partition_id()) \
-        .checkpoint(eager=True)
+    staged = stored(df.repartitionByRange(n, key, *order).withColumn("_part", F.spark_partition_id()),
+                    "previous-in-key")
     local = Window.partitionBy("_part", key).orderBy(*order)
     with_local = staged.select(
         "*", *[F.lag(c).over(local).alias(f"_lag_{c}") for c in cols],
@@ -61,9 +61,8 @@ def with_running_sum(df: DataFrame, keys: list[str], order: list[str], value: st
     key), scanned by key, so a hot key costs one row per partition it spans.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    checkpoint_dir(df.sparkSession)
-    staged = df.repartitionByRange(n, *keys, *order).withColumn("_part", F.spark_partition_id()) \
-        .checkpoint(eager=True)
+    staged = stored(df.repartitionByRange(n, *keys, *order).withColumn("_part", F.spark_partition_id()),
+                    "running-sum")
     upto = Window.partitionBy("_part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = staged.withColumn("_local", F.sum(value).over(upto))
     slices = staged.groupBy("_part", *keys).agg(F.sum(value).alias("_slice"))

@@ -4,8 +4,8 @@ A window without partition would pull every row into one task.  Instead
 the rows are range-partitioned by the sort key, each row learns its place
 inside its partition, and a tiny table of per-partition counts (one row per
 partition, so its size is bounded by the partition count, not the data)
-turns that into a global position.  The sorted stage is checkpointed so
-both passes see the very same partitioning.
+turns that into a global position.  The sorted stage is stored with each
+row's partition and place, so both passes see the very same numbers.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from partsflow.session import checkpoint_dir
+from partsflow.session import stored
 
 _PART = "_rank_part"
 _MID = "_rank_mid"
@@ -25,13 +25,11 @@ def with_position(df: DataFrame, order: list[Column], name: str = "rank",
 
     ``order`` must be total (end with a unique key) for stable positions.
     """
-    checkpoint_dir(df.sparkSession)
-    staged = (
+    staged = stored(
         df.orderBy(*order)
         .withColumn(_PART, F.spark_partition_id())
-        .withColumn(_MID, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+        .withColumn(_MID, F.monotonically_increasing_id()),
+        "listing-order")
     counts = staged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))

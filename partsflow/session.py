@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
@@ -60,3 +61,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A sub-folder of the checkpoint folder for intermediate tables."""
     return os.path.join(checkpoint_dir(spark), name)
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint folder and read
+    it back: the lineage is cut, the data is computed once (an RDD
+    checkpoint would compute it a second time to save it) and a lost
+    executor only costs a re-read of shared storage."""
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), "stored", f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
