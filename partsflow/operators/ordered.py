@@ -50,11 +50,14 @@ def with_previous(df: DataFrame, key: str, order: list[str], cols: list[str],
     return out
 
 
-def with_running_sum(df: DataFrame, keys: list[str], order: list[str], value: str, name: str,
-                     partitions: int | None = None) -> DataFrame:
-    """Adds ``name`` = sum of ``value`` over the rows of the same ``keys``
-    up to and including this row in ``order`` (which must be total within
-    the keys).
+def with_running_sums(df: DataFrame, keys: list[str], order: list[str],
+                      sums: list[tuple[list[str], str, str]], partitions: int | None = None) -> DataFrame:
+    """Adds running sums that share one range-partitioned pass.
+
+    Each entry of ``sums`` is ``(sum_keys, value, name)``: ``name`` is the
+    sum of ``value`` over rows with the same ``sum_keys`` up to and including
+    this row in ``order``.  Every ``sum_keys`` must start with ``keys`` (the
+    range key), and ``order`` must be total within ``keys``.
 
     Each range partition sums its slice of a key locally; the totals of a
     key's earlier slices come from a table with one row per (partition,
@@ -63,10 +66,23 @@ def with_running_sum(df: DataFrame, keys: list[str], order: list[str], value: st
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     staged = stored(df.repartitionByRange(n, *keys, *order).withColumn("_part", F.spark_partition_id()),
                     "running-sum")
-    upto = Window.partitionBy("_part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = staged.withColumn("_local", F.sum(value).over(upto))
-    slices = staged.groupBy("_part", *keys).agg(F.sum(value).alias("_slice"))
-    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    carry = slices.select("_part", *keys, F.coalesce(F.sum("_slice").over(earlier), F.lit(0)).alias("_carry"))
-    return local.join(carry, ["_part", *keys]).withColumn(name, F.col("_carry") + F.col("_local")) \
-        .drop("_part", "_local", "_carry")
+    out = staged
+    for sum_keys, value, name in sums:
+        if list(sum_keys[:len(keys)]) != list(keys):
+            raise ValueError(f"{sum_keys} must start with the range key {keys}")
+        upto = Window.partitionBy("_part", *sum_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        slices = staged.groupBy("_part", *sum_keys).agg(F.sum(value).alias("_slice"))
+        earlier = Window.partitionBy(*sum_keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+        carry = slices.select("_part", *sum_keys,
+                              F.coalesce(F.sum("_slice").over(earlier), F.lit(0)).alias("_carry"))
+        out = out.withColumn("_local", F.sum(value).over(upto)).join(carry, ["_part", *sum_keys]) \
+            .withColumn(name, F.col("_carry") + F.col("_local")).drop("_local", "_carry")
+    return out.drop("_part")
+
+
+def with_running_sum(df: DataFrame, keys: list[str], order: list[str], value: str, name: str,
+                     partitions: int | None = None) -> DataFrame:
+    """Adds ``name`` = sum of ``value`` over the rows of the same ``keys``
+    up to and including this row in ``order`` (which must be total within
+    the keys); see ``with_running_sums``."""
+    return with_running_sums(df, keys, order, [(keys, value, name)], partitions)

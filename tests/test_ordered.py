@@ -35,3 +35,17 @@ def test_running_sum_with_a_hot_key(spark):
     w = Window.partitionBy("k", "g").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
     want = df.select("k", "g", "id", F.sum("v").over(w).alias("run"))
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_shared_running_sums_with_a_hot_key(spark):
+    from partsflow.operators.ordered import with_running_sums
+    rng = random.Random(5)
+    rows = [(1 if i % 3 == 0 else rng.randint(2, 20), rng.randint(0, 3), i, rng.randint(0, 1)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "k BIGINT, u INT, id BIGINT, v BIGINT")
+    got = with_running_sums(df, ["k"], ["id"], [(["k"], "v", "by_k"), (["k", "u"], "v", "by_ku")],
+                            partitions=9).select("k", "u", "id", "by_k", "by_ku")
+    run = Window.unboundedPreceding
+    want = df.select("k", "u", "id",
+                     F.sum("v").over(Window.partitionBy("k").orderBy("id").rowsBetween(run, 0)).alias("by_k"),
+                     F.sum("v").over(Window.partitionBy("k", "u").orderBy("id").rowsBetween(run, 0)).alias("by_ku"))
+    assert spark_rows(got) == spark_rows(want)
