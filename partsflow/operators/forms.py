@@ -239,3 +239,17 @@ def cart_attachments(lines: DataFrame, posts: DataFrame) -> DataFrame:
     return lines.select(F.col("id").alias("request_id"), "submit_seq").join(accepted, "submit_seq").select(
         "request_id", "filename", F.concat_ws("/", F.col("request_id").cast("string"), "filename")
         .alias("stored_path"), "uploaded_by", "uploaded_at", "_pos")
+
+
+def comment_attachments(comments: DataFrame, posts: DataFrame) -> DataFrame:
+    """File rows of appended comments: each accepted file under
+    ``comments/<comment id>/<safe name>``.  ``comments`` carry the new
+    comment ``id`` and the post's ``seq``."""
+    files = posts.select("seq", F.posexplode("files").alias("_pos", "_raw"))
+    accepted = files.filter(file_extension("_raw").isin(*ALLOWED_EXTENSIONS["comment"])) \
+        .withColumn("filename", safe_filename("_raw")).filter(F.col("filename") != "")
+    return comments.select(F.col("id").alias("comment_id"), "seq", F.col("commenter").alias("uploaded_by"),
+                           F.col("commented_at").alias("uploaded_at")).join(accepted, "seq").select(
+        "comment_id", "filename",
+        F.concat_ws("/", F.lit("comments"), F.col("comment_id").cast("string"), "filename").alias("stored_path"),
+        "uploaded_by", "uploaded_at")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from partsflow.operators import decisions, forms, movements, outbox, refusals
 from partsflow.operators import ledger as ledger_ops
+from partsflow.operators.collaboration import upsert_read_markers
+from partsflow.operators.ranking import with_position
 from partsflow.plans import sqltext as s
 from partsflow.sources import read_table
 from partsflow.sources.sinks import write_parquet
@@ -331,3 +333,22 @@ def write_cart_to_requests(spark: SparkSession, root: str, out: str) -> None:
         write_parquet(forms.cart_refusals(posts, users, products), f"{out}/refused_adds")
     finally:
         lines.unpersist()
+
+
+def write_append_comments(spark: SparkSession, root: str, out: str) -> None:
+    """Append the form log's comments with new ids, their accepted files
+    and a read marker for each commenter on their thread."""
+    posts, users, requests, comments, reads = _t(
+        spark, root, "form_posts", "users", "request_history", "request_comments", "discussion_read")
+    new = forms.append_comments(posts, users, requests)
+    top = comments.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
+    numbered = with_position(new, [F.asc("seq")], name="_pos").crossJoin(top) \
+        .withColumn("id", (F.col("_top") + F.col("_pos")).cast("bigint")).drop("_top", "_pos").persist()
+    try:
+        write_parquet(comments.unionByName(numbered.select(*comments.columns)), f"{out}/request_comments")
+        write_parquet(forms.comment_attachments(numbered, posts), f"{out}/comment_attachments")
+        marks = numbered.select("request_id", F.col("commenter").alias("username"),
+                                F.col("commented_at").alias("last_read_at"))
+        write_parquet(upsert_read_markers(reads, marks), f"{out}/discussion_read")
+    finally:
+        numbered.unpersist()

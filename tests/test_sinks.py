@@ -72,3 +72,17 @@ def test_cart_attachments_pair_every_file_with_every_line(spark, root_small):
     assert files.count() == expected
     assert files.filter("stored_path NOT LIKE concat(cast(request_id AS STRING), '/%')").count() == 0
     commands.cart_to_requests(spark, root_small)
+
+
+def test_append_comments_writes_rows_files_and_markers(spark, root_small, tmp_out):
+    commands.write_append_comments(spark, root_small, f"{tmp_out}/c")
+    written = spark.read.parquet(f"{tmp_out}/c/request_comments")
+    stored_before = read_table(spark, root_small, "request_comments")
+    appended = commands.append_comments(spark, root_small)
+    assert written.count() == stored_before.count() + appended.count()
+    assert written.select("id").distinct().count() == written.count()
+    files = spark.read.parquet(f"{tmp_out}/c/comment_attachments")
+    assert files.count() <= appended.agg({"file_count": "sum"}).first()[0]
+    assert files.filter("stored_path NOT LIKE 'comments/%'").count() == 0
+    marks = spark.read.parquet(f"{tmp_out}/c/discussion_read")
+    assert marks.select("request_id", "username").distinct().count() == marks.count()
