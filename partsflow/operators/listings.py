@@ -54,12 +54,23 @@ def search_requests(requests: DataFrame, q: str) -> DataFrame:
     return rows.select("id")
 
 
-def paginate(df: DataFrame, order: list, page: int, size: int, name: str = "serial") -> DataFrame:
-    """One page of a sorted listing with 1-based running serial numbers."""
+def paginate(df: DataFrame, order: list, page: int, size: int, name: str = "serial",
+             top_k_limit: int = 100_000) -> DataFrame:
+    """One page of a sorted listing with 1-based running serial numbers.
+
+    Early pages are a bounded top-k (each task keeps at most ``page x size``
+    rows); past ``top_k_limit`` rows the whole listing is ranked with the
+    distributed listing order instead, so a deep page never gathers a huge
+    prefix in one task.
+    """
     if page < 1:
         return first_positions(df, order, 1, name=name).limit(0)
-    top = first_positions(df, order, page * size, name=name)
-    return top.filter(F.col(name) > (page - 1) * size)
+    lo, hi = (page - 1) * size, page * size
+    if hi <= top_k_limit:
+        ranked = first_positions(df, order, hi, name=name)
+    else:
+        ranked = with_position(df, order, name=name)
+    return ranked.filter((F.col(name) > lo) & (F.col(name) <= hi))
 
 
 def pending_requests(requests: DataFrame) -> DataFrame:

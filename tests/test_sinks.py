@@ -86,3 +86,12 @@ def test_append_comments_writes_rows_files_and_markers(spark, root_small, tmp_ou
     assert files.filter("stored_path NOT LIKE 'comments/%'").count() == 0
     marks = spark.read.parquet(f"{tmp_out}/c/discussion_read")
     assert marks.select("request_id", "username").distinct().count() == marks.count()
+
+
+def test_deep_pages_match_shallow_ones(spark, root_small):
+    from partsflow.operators.listings import newest_first, paginate
+    rows = read_table(spark, root_small, "request_history").select("id", "requested_at")
+    top_k = paginate(rows, newest_first(), 3, 75).select("serial", "id").collect()
+    ranked = paginate(rows, newest_first(), 3, 75, top_k_limit=10).select("serial", "id").collect()
+    assert sorted(top_k) == sorted(ranked) and len(top_k) == 75
+    assert paginate(rows, newest_first(), 10 ** 6, 75, top_k_limit=10).count() == 0
