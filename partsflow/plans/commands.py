@@ -352,3 +352,62 @@ def write_append_comments(spark: SparkSession, root: str, out: str) -> None:
         write_parquet(upsert_read_markers(reads, marks), f"{out}/discussion_read")
     finally:
         numbered.unpersist()
+
+
+_CART_LINES = f"""
+ev AS (
+    SELECT f.seq, f.posted_at, f.actor, f.action, f.files,
+           {s.form_long('f.form.product_id')} AS product_id, {s.form_int('f.form.quantity')} AS quantity,
+           f.form.reason AS reason, f.form.sub_reason AS sub_reason, f.form.drone_number AS drone_number
+    FROM form_posts f
+    WHERE f.action IN ('cart_add', 'cart_remove', 'cart_submit', 'logout') AND {_ROLE} = 'viewer'),
+ep AS (
+    SELECT *, coalesce(sum(CASE WHEN action IN ('cart_submit', 'logout') THEN 1 ELSE 0 END) OVER (
+               PARTITION BY actor ORDER BY posted_at, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+           AS epoch
+    FROM ev),
+ar AS (
+    SELECT ep.*, p.name AS product_name FROM ep LEFT JOIN products p ON p.id = ep.product_id
+    WHERE ep.action IN ('cart_add', 'cart_remove') AND ep.product_id IS NOT NULL),
+sg AS (
+    SELECT *, coalesce(sum(CASE WHEN action = 'cart_remove' THEN 1 ELSE 0 END) OVER (
+               PARTITION BY actor, epoch, product_id ORDER BY posted_at, seq
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS seg,
+           sum(CASE WHEN action = 'cart_remove' THEN 1 ELSE 0 END) OVER (PARTITION BY actor, epoch, product_id)
+           AS removes
+    FROM ar),
+firsts AS (
+    SELECT DISTINCT ON (actor, epoch, product_id, seg) * FROM sg
+    WHERE action = 'cart_add' AND quantity >= 1 AND product_name IS NOT NULL
+      AND coalesce(reason, '') <> '' AND coalesce(drone_number, '') <> ''
+    ORDER BY actor, epoch, product_id, seg, posted_at, seq),
+kept AS (SELECT * FROM firsts WHERE seg = removes)
+"""
+
+RESOLVE_CARTS_SQL = f"""
+WITH {_CART_LINES},
+la AS (SELECT actor, max(epoch) AS last_epoch, arg_max(action, (posted_at, seq)) AS last_action FROM ep GROUP BY actor)
+SELECT k.actor, k.product_id,
+       CAST(row_number() OVER (PARTITION BY k.actor ORDER BY k.posted_at, k.seq) AS INTEGER) AS line_no,
+       k.quantity, k.reason, k.sub_reason, k.drone_number
+FROM kept k JOIN la ON la.actor = k.actor AND k.epoch = la.last_epoch
+WHERE la.last_action NOT IN ('cart_submit', 'logout')
+"""
+
+CART_TO_REQUESTS_SQL = f"""
+WITH {_CART_LINES},
+sub AS (
+    SELECT actor, epoch, seq AS submit_seq, posted_at AS sat,
+           CAST(coalesce(len(list_filter(files, lambda x: {s.extension('x')} IN ('png', 'jpg', 'jpeg', 'pdf', 'docx'))), 0)
+                AS INTEGER) AS file_count
+    FROM ep WHERE action = 'cart_submit'),
+ln AS (
+    SELECT k.*, sub.submit_seq, sub.sat, sub.file_count,
+           CAST(row_number() OVER (PARTITION BY sub.submit_seq ORDER BY k.posted_at, k.seq) AS INTEGER) AS line_no
+    FROM kept k JOIN sub ON sub.actor = k.actor AND sub.epoch = k.epoch)
+SELECT CAST((SELECT coalesce(max(id), 0) FROM request_history)
+            + row_number() OVER (ORDER BY sat, submit_seq, line_no) AS BIGINT) AS id,
+       submit_seq, line_no, actor AS username, product_id, product_name, quantity, reason, sub_reason,
+       drone_number, 'pending' AS status, strftime(sat, '%Y-%m-%d %H:%M:%S') AS requested_at, file_count
+FROM ln
+"""
