@@ -411,3 +411,39 @@ SELECT CAST((SELECT coalesce(max(id), 0) FROM request_history)
        drone_number, 'pending' AS status, strftime(sat, '%Y-%m-%d %H:%M:%S') AS requested_at, file_count
 FROM ln
 """
+
+APPLY_USER_CHANGES_SQL = f"""
+WITH st AS (SELECT username, arg_min_null(role, id) AS role0, arg_min_null(email, id) AS email0,
+                   arg_min_null(is_active, id) AS active0 FROM users GROUP BY username),
+cmd AS (
+    SELECT f.seq, f.posted_at, f.action, f.actor, {s.trim('f.form.username')} AS username, f.form.role AS role,
+           {s.trim('f.form.email')} AS email
+    FROM form_posts f
+    WHERE f.action IN ('user_create', 'user_email', 'user_activate', 'user_deactivate') AND {_ROLE} = 'admin'),
+cr AS (
+    SELECT DISTINCT ON (c.username) c.username, c.posted_at AS c_at, c.seq AS c_seq, c.role AS c_role,
+           c.email AS c_email
+    FROM cmd c
+    WHERE c.action = 'user_create' AND coalesce(c.username, '') <> '' AND c.role IN ('admin', 'viewer')
+      AND coalesce(c.email, '') <> '' AND c.username NOT IN (SELECT username FROM st WHERE username IS NOT NULL)
+    ORDER BY c.username, c.posted_at, c.seq),
+ch AS (
+    SELECT c.* FROM cmd c LEFT JOIN cr ON cr.username = c.username
+    WHERE c.action <> 'user_create'
+      AND (c.username IN (SELECT username FROM st WHERE username IS NOT NULL)
+           OR (cr.username IS NOT NULL AND (c.posted_at, c.seq) > (cr.c_at, cr.c_seq)))
+      AND ((c.action = 'user_email' AND coalesce(c.email, '') <> '') OR c.action = 'user_activate'
+           OR (c.action = 'user_deactivate' AND c.actor <> c.username))),
+last AS (
+    SELECT username,
+           arg_max(email, (posted_at, seq)) FILTER (WHERE action = 'user_email') AS new_email,
+           arg_max(action = 'user_activate', (posted_at, seq)) FILTER (WHERE action <> 'user_email') AS new_active
+    FROM ch GROUP BY username),
+touched AS (SELECT username FROM cr UNION SELECT username FROM last)
+SELECT t.username,
+       CASE WHEN cr.username IS NOT NULL THEN cr.c_role ELSE st.role0 END AS role,
+       coalesce(last.new_email, CASE WHEN cr.username IS NOT NULL THEN cr.c_email ELSE st.email0 END) AS email,
+       coalesce(last.new_active, CASE WHEN cr.username IS NOT NULL THEN true ELSE st.active0 END) AS is_active,
+       cr.username IS NOT NULL AS created
+FROM touched t LEFT JOIN cr USING (username) LEFT JOIN last USING (username) LEFT JOIN st USING (username)
+"""
