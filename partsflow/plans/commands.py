@@ -447,3 +447,48 @@ SELECT t.username,
        cr.username IS NOT NULL AS created
 FROM touched t LEFT JOIN cr USING (username) LEFT JOIN last USING (username) LEFT JOIN st USING (username)
 """
+
+REMOVE_STOCK_SQL = f"""
+WITH RECURSIVE posts AS (
+    SELECT f.*, f.form.batch_key AS batch_key,
+           first_value(f.actor) OVER w AS first_actor, first_value(f.form.remark) OVER w AS first_remark,
+           first_value(f.posted_at) OVER w AS bt, first_value(f.seq) OVER w AS bs
+    FROM form_posts f WHERE f.action = 'remove_stock'
+    WINDOW w AS (PARTITION BY f.form.batch_key ORDER BY f.posted_at, f.seq
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)),
+lines AS (
+    SELECT p.bs, {s.form_long('p.form.product_id')} AS product_id, {s.form_int('p.form.quantity')} AS quantity
+    FROM posts p),
+valid AS (SELECT * FROM lines WHERE quantity > 0 AND product_id IN (SELECT id FROM products)),
+per_product AS (SELECT bs, product_id, CAST(sum(quantity) AS BIGINT) AS amount FROM valid GROUP BY ALL),
+batches AS (
+    SELECT DISTINCT batch_key, bs, bt, first_actor, first_remark FROM posts),
+summary AS (
+    SELECT b.*, coalesce(v.n, 0) AS n_lines, coalesce(v.units, 0) AS units,
+           CASE WHEN coalesce((SELECT arg_min_null(role, id) FROM users u WHERE u.username = b.first_actor), '')
+                     <> 'admin' THEN 'not_admin'
+                WHEN coalesce({s.trim('b.first_remark')}, '') = '' THEN 'no_remark'
+                WHEN coalesce(v.n, 0) = 0 THEN 'no_lines' END AS pre_reason
+    FROM batches b
+    LEFT JOIN (SELECT bs, count(*) AS n, sum(quantity) AS units FROM valid GROUP BY bs) v USING (bs)),
+cand AS (
+    SELECT s.bs, row_number() OVER (ORDER BY s.bt, s.bs) AS k,
+           (SELECT list({{'key': pp.product_id, 'value': pp.amount}}) FROM per_product pp WHERE pp.bs = s.bs) AS amounts
+    FROM summary s WHERE s.pre_reason IS NULL),
+fold AS (
+    SELECT CAST(0 AS BIGINT) AS k, CAST(NULL AS BIGINT) AS bs, NULL::BOOLEAN AS ok,
+           (SELECT map_from_entries(list({{'key': id, 'value': CAST(quantity AS BIGINT)}})) FROM products) AS stock
+    UNION ALL
+    SELECT c.k, c.bs,
+           list_bool_and(list_transform(c.amounts, lambda a: a.value <= f.stock[a.key])),
+           CASE WHEN list_bool_and(list_transform(c.amounts, lambda a: a.value <= f.stock[a.key]))
+                THEN map_from_entries(list_transform(map_entries(f.stock), lambda e: {{'key': e.key,
+                     'value': e.value - coalesce(map_from_entries(c.amounts)[e.key], 0)}}))
+                ELSE f.stock END
+    FROM fold f JOIN cand c ON c.k = f.k + 1)
+SELECT s.batch_key,
+       coalesce(s.pre_reason, CASE WHEN NOT f.ok THEN 'overdrawn' END) IS NULL AS applied,
+       coalesce(s.pre_reason, CASE WHEN NOT f.ok THEN 'overdrawn' END) AS reason,
+       CAST(s.n_lines AS INTEGER) AS lines, CAST(s.units AS BIGINT) AS units
+FROM summary s LEFT JOIN fold f ON f.bs = s.bs
+"""
