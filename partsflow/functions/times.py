@@ -47,8 +47,13 @@ def seconds_text(ts) -> Column:
 
 
 def wall_clock_instant(ts) -> Column:
-    """The instant (TIMESTAMP) of a local wall-clock TIMESTAMP_NTZ."""
-    return F.to_utc_timestamp(_col(ts).cast("timestamp"), LOCAL_OFFSET)
+    """The instant (TIMESTAMP) of a local wall-clock TIMESTAMP_NTZ.
+
+    The wall clock is written out with the store's offset and parsed back,
+    so the instant does not depend on the session time zone.
+    """
+    text = F.concat(F.date_format(_col(ts), "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit(LOCAL_OFFSET))
+    return F.to_timestamp(text, "yyyy-MM-dd HH:mm:ss.SSSSSSXXX")
 
 
 def epoch_seconds(ts) -> Column:
