@@ -76,3 +76,10 @@ def text_on_or_after(col: str, day) -> Column:
 def text_before(col: str, day) -> Column:
     """A pushable superset of ``parse_local_time(col) < day 00:00``."""
     return F.col(col) < F.lit(day.isoformat())
+
+
+def wall_clock(value) -> Column:
+    """A TIMESTAMP_NTZ literal for a naive datetime (or date), built from
+    its text so neither the machine's nor the session's time zone shifts it."""
+    return F.lit(value.isoformat(sep=" ") if hasattr(value, "hour") else f"{value.isoformat()} 00:00:00") \
+        .cast("timestamp_ntz")

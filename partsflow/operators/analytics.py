@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from partsflow.functions.times import report_day, text_on_or_after
+from partsflow.functions.times import report_day, text_on_or_after, wall_clock
 from partsflow.operators.conform import typed_ledger, typed_requests
 from partsflow.operators.ranking import first_positions
 
@@ -22,7 +22,7 @@ def _window_start(as_of: dt.date, days: int = WINDOW_DAYS) -> dt.datetime:
 
 def _approved_since(requests: DataFrame, start: dt.datetime) -> DataFrame:
     lines = requests.filter((F.col("status") == "approved") & text_on_or_after("decision_at", start.date()))
-    return typed_requests(lines).filter(F.col("decision_ts") >= F.lit(start).cast("timestamp_ntz"))
+    return typed_requests(lines).filter(F.col("decision_ts") >= wall_clock(start))
 
 
 def top_requested(requests: DataFrame, as_of: dt.date, k: int = 10) -> DataFrame:
@@ -62,7 +62,7 @@ def usage_analytics(products: DataFrame, requests: DataFrame, ledger: DataFrame,
     """
     start = _window_start(as_of)
     start_day = start.date()
-    ts_start = F.lit(start).cast("timestamp_ntz")
+    ts_start = wall_clock(start)
     names = products.groupBy("name").agg(F.min_by("quantity", "id").cast("bigint").alias("anchor"))
     spine = names.select(
         "name", "anchor",

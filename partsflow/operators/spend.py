@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from partsflow.functions.money import MONEY, zero_money
 from partsflow.functions.text import like_contains, trim_ws
-from partsflow.functions.times import text_before, text_on_or_after
+from partsflow.functions.times import text_before, text_on_or_after, wall_clock
 from partsflow.operators.conform import typed_requests
 
 
@@ -72,7 +72,7 @@ def spend_trend(requests: DataFrame, as_of: dt.datetime, days: int = 30,
     if days > 0:
         cutoff = as_of - dt.timedelta(days=days)
         lines = _approved(requests, cutoff.date())
-        lines = lines.filter(F.col("decision_ts") >= F.lit(cutoff).cast("timestamp_ntz"))
+        lines = lines.filter(F.col("decision_ts") >= wall_clock(cutoff))
     else:
         lines = _approved(requests).filter(F.col("decision_ts").isNotNull())
     if product is not None:

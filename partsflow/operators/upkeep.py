@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partsflow.functions.text import file_extension
-from partsflow.functions.times import text_before
+from partsflow.functions.times import text_before, wall_clock
 from partsflow.operators.conform import typed_requests
 from partsflow.operators.ranking import with_position
 
@@ -104,7 +104,7 @@ def old_rejections(requests: DataFrame, before: dt.datetime) -> DataFrame:
     lines = requests.filter(text_before("decision_at", before.date() + dt.timedelta(days=1)))
     return typed_requests(lines).filter(
         (F.col("status") == "rejected")
-        & (F.col("decision_ts") < F.lit(before).cast("timestamp_ntz"))).select("id")
+        & (F.col("decision_ts") < wall_clock(before))).select("id")
 
 
 def cascade_delete(tables: dict[str, DataFrame], ids: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
@@ -144,7 +144,7 @@ def cascade_delete(tables: dict[str, DataFrame], ids: DataFrame) -> tuple[DataFr
 def expire_snapshots(snapshots: DataFrame, as_of: dt.datetime, days: int = 7) -> tuple[DataFrame, DataFrame]:
     """Split login photos into expired rows (strictly older than ``days``,
     repeats once) and kept rows."""
-    cutoff = F.lit(as_of - dt.timedelta(days=days)).cast("timestamp_ntz")
+    cutoff = wall_clock(as_of - dt.timedelta(days=days))
     expired = snapshots.filter(F.col("captured_at") < cutoff).distinct()
     kept = snapshots.filter(~(F.col("captured_at") < cutoff) | F.col("captured_at").isNull())
     return expired, kept
