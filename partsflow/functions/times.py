@@ -6,7 +6,9 @@ clock (UTC+05:30).  Accepted shapes: ``YYYY-MM-DD``, a blank or ``T``,
 ``+05:30`` suffix, which is dropped because the text already is local time.
 Anything else (the word ``None`` included) is NULL.
 
-The jobs assume the session time zone is UTC.
+Everything here works on zone-free TIMESTAMP_NTZ values; instants are made
+with the explicit +05:30 offset, so no result depends on the session's or
+the machine's time zone.
 """
 
 from __future__ import annotations

@@ -14,8 +14,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
     """A local session with the settings the jobs assume.
 
     On a cluster, build the session from the cluster's own configuration
-    instead (with ``spark.checkpoint.dir`` on shared storage); the jobs only
-    rely on UTC as session time zone.
+    instead, with ``spark.checkpoint.dir`` on shared storage.
     """
     parts = shuffle_partitions or cores
     builder = SparkSession.builder
