@@ -18,15 +18,24 @@ from pyspark.sql import functions as F
 from partsflow.session import stored
 
 
+def _ranged(df: DataFrame, cols: list[str], partitions: int | None) -> DataFrame:
+    """Range-partition on ``cols``.  Without an explicit count, adaptive
+    execution sizes the partitions to the data (it only merges neighbouring
+    ranges, so the order holds, and a hot key's large partitions stay
+    apart)."""
+    if partitions:
+        return df.repartitionByRange(partitions, *cols)
+    return df.repartitionByRange(*cols)
+
+
 def with_previous(df: DataFrame, key: str, order: list[str], cols: list[str],
                   partitions: int | None = None, prefix: str = "prev_") -> DataFrame:
     """Adds ``prev_<col>`` for each of ``cols``: the value on the previous row
     of the same key in ``order`` (NULL on a key's first row).  ``order`` must
     be unique within a key."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Stored once, so the local scans and the per-partition last rows see
     # the very same partition of every row.
-    staged = stored(df.repartitionByRange(n, key, *order).withColumn("_part", F.spark_partition_id()),
+    staged = stored(_ranged(df, [key, *order], partitions).withColumn("_part", F.spark_partition_id()),
                     "previous-in-key")
     local = Window.partitionBy("_part", key).orderBy(*order)
     with_local = staged.select(
@@ -63,8 +72,7 @@ def with_running_sums(df: DataFrame, keys: list[str], order: list[str],
     key's earlier slices come from a table with one row per (partition,
     key), scanned by key, so a hot key costs one row per partition it spans.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    staged = stored(df.repartitionByRange(n, *keys, *order).withColumn("_part", F.spark_partition_id()),
+    staged = stored(_ranged(df, [*keys, *order], partitions).withColumn("_part", F.spark_partition_id()),
                     "running-sum")
     out = staged
     for sum_keys, value, name in sums:
