@@ -25,6 +25,7 @@ from partsflow.functions.geo import with_coordinates
 from partsflow.operators.commands import request_ref, with_role
 from partsflow.operators.forms import record_logins
 from partsflow.operators.stock import low_stock_alerts
+from partsflow.operators.workforce import ingest_locations, ping_rejections
 from partsflow.sources.tables import TABLE_SCHEMAS
 
 
@@ -184,3 +185,29 @@ def pending_queue_table(spark: SparkSession, requests: DataFrame, sink: str) ->
     pending = requests.filter(F.col("status") == "pending")
     return pending.join(left, pending["id"] == left["request_id"], "left_anti").select(
         "id", "username", "product_id", "product_name", "quantity", "requested_at")
+
+
+# -- position ingest ----------------------------------------------------------
+
+def start_location_ingest(spark: SparkSession, source: str, locations: str, quarantine: str,
+                          checkpoint: str, available_now: bool = True, files_per_trigger: int | None = None):
+    """Parse position posts as they arrive: accepted rows go to the location
+    table, rejected posts (with a reason) to the quarantine table.  Each
+    micro-batch writes both under its batch id, so a replayed batch rewrites
+    only its own parts."""
+    pings = table_stream(spark, source, "location_pings", files_per_trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            ingest_locations(batch).write.mode("overwrite").parquet(
+                os.path.join(locations, f"batch_id={batch_id}"))
+            ping_rejections(batch).write.mode("overwrite").parquet(
+                os.path.join(quarantine, f"batch_id={batch_id}"))
+        finally:
+            batch.unpersist()
+    return _run(pings.writeStream.foreachBatch(write), checkpoint, available_now)
+
+
+def location_table(spark: SparkSession, locations: str) -> DataFrame:
+    return _read_parts(spark, locations, "username STRING, latitude DOUBLE, longitude DOUBLE, logged_at TIMESTAMP_NTZ")

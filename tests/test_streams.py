@@ -76,3 +76,15 @@ def test_pending_queue_equals_sequential_replay(spark, root_small):
     from tests import models
     got = {r.id for r in stream_pending_queue(spark, root_small).collect()}
     assert got == models.pending_queue(root_small)
+
+
+def test_location_ingest_stream_equals_batch(spark, root_small):
+    pings = read_table(spark, root_small, "location_pings")
+    src = tempfile.mkdtemp(prefix="ingest-src-")
+    work = tempfile.mkdtemp(prefix="ingest-work-")
+    _split(pings, src, "location_pings", "logged_at", [("2024-07-01", "2030-01-01"), ("1900-01-01", "2024-07-01")])
+    feeds.start_location_ingest(spark, src, f"{work}/loc", f"{work}/bad", f"{work}/ckpt", files_per_trigger=1)
+    got = feeds.location_table(spark, f"{work}/loc")
+    assert spark_rows(got) == spark_rows(ingest_locations(spark, root_small))
+    rejected = spark.read.parquet(f"{work}/bad").count()
+    assert rejected + got.count() == pings.count()
