@@ -35,12 +35,23 @@ def top_requested(requests: DataFrame, as_of: dt.date, k: int = 10) -> DataFrame
     return ranked.select("rank", "product_name", "total_requested")
 
 
-def daily_approved(requests: DataFrame, as_of: dt.date) -> DataFrame:
+def daily_approved(requests: DataFrame, as_of: dt.date, fill: bool = False) -> DataFrame:
     """Approved quantity per report day (local time minus 5 h 30 min) since
-    ``as_of - 44 days``; the window filter uses the unshifted time."""
+    ``as_of - 44 days``; the window filter uses the unshifted time.
+
+    ``fill=True`` gives the zero-filled form: exactly the 45 days of the
+    window, 0 where nothing was approved (a line shifted to the day before
+    the window is then left out).
+    """
     lines = _approved_since(requests, _window_start(as_of))
-    return lines.groupBy(report_day("decision_ts").alias("day")).agg(
+    per_day = lines.groupBy(report_day("decision_ts").alias("day")).agg(
         F.sum("quantity").cast("bigint").alias("approved_qty"))
+    if not fill:
+        return per_day
+    days = requests.sparkSession.range(1).select(
+        F.explode(F.sequence(F.lit(_window_start(as_of).date()), F.lit(as_of))).alias("day"))
+    return days.join(per_day, "day", "left").select(
+        "day", F.coalesce("approved_qty", F.lit(0)).cast("bigint").alias("approved_qty"))
 
 
 def latest_level(daily: DataFrame) -> DataFrame:

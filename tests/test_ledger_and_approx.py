@@ -85,3 +85,14 @@ def test_built_ledger_chains_on_real_log(spark, root_small):
     bad = checked.filter((F.col("old_quantity") != F.col("expected_old"))
                          | (F.col("new_quantity") - F.col("old_quantity") != F.col("change_amount")))
     assert led.count() > 0 and bad.count() == 0
+
+
+def test_zero_filled_daily_approvals(spark, root_small):
+    from partsflow.operators.analytics import daily_approved as daily
+    from partsflow.sources import read_table
+    requests = read_table(spark, root_small, "request_history")
+    as_of = dt.date(2024, 12, 31)
+    filled = {r.day: r.approved_qty for r in daily(requests, as_of, fill=True).collect()}
+    sparse = {r.day: r.approved_qty for r in daily(requests, as_of).collect()}
+    assert len(filled) == 45 and min(filled) == dt.date(2024, 11, 17) and max(filled) == as_of
+    assert all(filled[d] == sparse.get(d, 0) for d in filled)
