@@ -144,14 +144,29 @@ def _cart_lines(events: DataFrame) -> DataFrame:
     return kept.select("actor", "epoch", "product_id", "_a.*")
 
 
-def cart_refusals(posts: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
-    """Cart adds that were refused, with a reason (duplicates excepted)."""
-    ev = _cart_events(posts, users, products).filter(F.col("action") == "cart_add")
+def validate_request_lines(lines: DataFrame, products: DataFrame, check_stock: bool = False) -> DataFrame:
+    """Adds ``reject_reason`` to request lines (``product_id`` and
+    ``quantity`` as parsed numbers, ``reason``, ``drone_number``): a
+    quantity that is missing or below 1, an unknown product, an empty
+    reason or drone number, and with ``check_stock`` a quantity above the
+    product's stock.  NULL means the line is acceptable."""
+    stock = products.select(F.col("id").alias("_pid"), F.col("quantity").alias("_stock"))
+    j = lines.join(stock, F.col("product_id") == F.col("_pid"), "left")
     reason = (F.when(F.col("quantity").isNull() | (F.col("quantity") < 1), F.lit("bad_quantity"))
-              .when(F.col("product_name").isNull(), F.lit("unknown_product"))
+              .when(F.col("_pid").isNull(), F.lit("unknown_product"))
               .when(F.coalesce(F.col("reason"), F.lit("")) == "", F.lit("no_reason"))
               .when(F.coalesce(F.col("drone_number"), F.lit("")) == "", F.lit("no_drone")))
-    return ev.select("seq", "actor", reason.alias("reason")).filter(F.col("reason").isNotNull())
+    if check_stock:
+        reason = reason.when(F.col("quantity") > F.col("_stock"), F.lit("above_stock"))
+    return j.withColumn("reject_reason", reason).drop("_pid", "_stock")
+
+
+def cart_refusals(posts: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
+    """Cart adds that were refused, with a reason (duplicates excepted)."""
+    ev = _cart_events(posts, users, products).filter(F.col("action") == "cart_add")
+    checked = validate_request_lines(ev, products)
+    return checked.select("seq", "actor", F.col("reject_reason").alias("reason")) \
+        .filter(F.col("reason").isNotNull())
 
 
 def resolve_carts(posts: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
