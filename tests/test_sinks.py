@@ -95,3 +95,18 @@ def test_deep_pages_match_shallow_ones(spark, root_small):
     ranked = paginate(rows, newest_first(), 3, 75, top_k_limit=10).select("serial", "id").collect()
     assert sorted(top_k) == sorted(ranked) and len(top_k) == 75
     assert paginate(rows, newest_first(), 10 ** 6, 75, top_k_limit=10).count() == 0
+
+
+def test_conformed_tables_and_quarantine(spark, root_odd, tmp_out):
+    from partsflow.plans import upkeep
+    upkeep.write_conformed_tables(spark, root_odd, f"{tmp_out}/conf")
+    req = spark.read.parquet(f"{tmp_out}/conf/request_history")
+    raw = read_table(spark, root_odd, "request_history")
+    assert req.count() == raw.count()
+    assert dict(req.dtypes)["requested_at"] == "timestamp_ntz"
+    assert dict(req.dtypes)["total_inclusive"] == "decimal(18,2)"
+    bad = spark.read.parquet(f"{tmp_out}/conf/time_quarantine")
+    assert bad.filter("table_name = 'request_history' AND column_name = 'requested_at'").count() == \
+        req.filter("NOT time_ok").count()
+    led = spark.read.parquet(f"{tmp_out}/conf/stock_history")
+    assert led.count() == read_table(spark, root_odd, "stock_history").count()
