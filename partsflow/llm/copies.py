@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partsflow.llm.words import mixed
+
 PIECE = np.dtype([("key", "<u8"), ("doc", "<i8"), ("text", "<i4"), ("start", "<i4")])
 LAST = (1 << 63) - 1
 
@@ -25,16 +27,31 @@ def with_identity(docs: DataFrame) -> DataFrame:
     return docs.withColumns({"doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)), "text_key": F.hash("text")})
 
 
-def later(pieces: np.ndarray) -> np.ndarray:
-    """True for pieces whose key has an earlier place.  Rows for the same
-    place, which repeated documents make, are not earlier than each other."""
+def _grouped(pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Order by key and place, the index of each piece's key group in that
+    order, and where the piece differs in place from the group's first."""
     order = np.lexsort((pieces["start"], pieces["text"], pieces["doc"], pieces["key"]))
     ranked = pieces[order]
     first = np.ones(len(ranked), bool)
     first[1:] = ranked["key"][1:] != ranked["key"][:-1]
-    lead = ranked[np.maximum.accumulate(np.where(first, np.arange(len(ranked)), 0))]
-    out = np.empty(len(ranked), bool)
-    out[order] = ranked != lead
+    group = np.cumsum(first) - 1
+    return order, group, ranked != ranked[np.flatnonzero(first)][group]
+
+
+def later(pieces: np.ndarray) -> np.ndarray:
+    """True for pieces whose key has an earlier place.  Rows for the same
+    place, which repeated documents make, are not earlier than each other."""
+    order, _, beyond = _grouped(pieces)
+    out = np.empty(len(pieces), bool)
+    out[order] = beyond
+    return out
+
+
+def shared(pieces: np.ndarray) -> np.ndarray:
+    """True for pieces whose key has another place."""
+    order, group, beyond = _grouped(pieces)
+    out = np.empty(len(pieces), bool)
+    out[order] = np.bincount(group, beyond)[group] > 0
     return out
 
 
@@ -44,35 +61,36 @@ def bucket_count(docs: DataFrame, text_bytes: int = 2 << 20) -> int:
     return max(int(total // text_bytes), 16)
 
 
-def earlier_copies(docs: DataFrame, pieces_of: Callable[[str | None], tuple[np.ndarray, np.ndarray]], buckets: int) -> DataFrame:
-    """(doc, text_key, starts) for the documents that have pieces with an
-    earlier place.  ``pieces_of`` gives keys and ascending starts of a text."""
+def places(docs: DataFrame, pieces_of: Callable[[str | None], tuple[np.ndarray, np.ndarray]], buckets: int,
+           found: Callable[[np.ndarray], np.ndarray] = later) -> DataFrame:
+    """(doc, text_key, starts) for the documents that have pieces for which
+    ``found`` (``later`` or ``shared``) holds in the whole corpus.
+    ``pieces_of`` gives keys and ascending starts of a text."""
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = []
+            own = [np.empty(0, PIECE)]
             for text, doc, text_key in zip(batch["text"], batch["doc"], batch["text_key"]):
                 keys, starts = pieces_of(text)
-                own = np.empty(len(keys), PIECE)
-                own["key"], own["start"], own["doc"], own["text"] = keys, starts, doc, text_key
-                found.append(own)
-            pieces = np.concatenate(found) if found else np.empty(0, PIECE)
-            known = later(pieces)
-            for settled, part in ((True, pieces[known]), (False, pieces[~known])):
-                to = (part["doc"].astype(np.uint64) if settled else part["key"] >> np.uint64(20)) % np.uint64(buckets)
+                part = np.empty(len(keys), PIECE)
+                part["key"], part["start"], part["doc"], part["text"] = keys, starts, doc, text_key
+                own.append(part)
+            pieces = np.concatenate(own)
+            # What is found here needs no other task; one piece of each key tells the others.
+            for settled, part in ((True, pieces[found(pieces)]), (False, pieces[~later(pieces)])):
+                to = (mixed(part["doc"]) if settled else part["key"] >> np.uint64(20)) % np.uint64(buckets)
                 order = np.argsort(to, kind="stable")
                 at, begin = np.unique(to[order], return_index=True)
                 yield pd.DataFrame({"bucket": at.astype(np.int64), "settled": settled,
                                     "pieces": [x.tobytes() for x in np.split(part[order], begin[1:])][:len(at)]})
 
     def settle(bucket: pd.DataFrame) -> pd.DataFrame:
-        known = [np.frombuffer(x, PIECE) for x in bucket["pieces"][bucket["settled"]]]
-        open_ = [np.frombuffer(x, PIECE) for x in bucket["pieces"][~bucket["settled"]]]
-        if open_:
-            rest = np.concatenate(open_)
-            known.append(rest[later(rest)])
-        found = np.concatenate(known)
-        return pd.DataFrame({"doc": found["doc"], "text_key": found["text"], "start": found["start"]})
+        known, rest = (np.frombuffer(b"".join(bucket["pieces"][x]), PIECE) for x in (bucket["settled"], ~bucket["settled"]))
+        pieces = np.concatenate([known, rest[found(rest)]])
+        pieces = pieces[np.lexsort((pieces["text"], pieces["doc"]))]
+        new = np.flatnonzero((pieces["doc"][1:] != pieces["doc"][:-1]) | (pieces["text"][1:] != pieces["text"][:-1])) + 1
+        heads = pieces[np.concatenate([[0], new]).astype(int)] if len(pieces) else pieces
+        return pd.DataFrame({"doc": heads["doc"], "text_key": heads["text"], "starts": np.split(pieces["start"], new)[:len(heads)]})
 
     packed = docs.select("text", "doc", "text_key").mapInPandas(pack, "bucket long, settled boolean, pieces binary")
-    places = packed.groupBy("bucket").applyInPandas(settle, "doc long, text_key int, start int")
-    return places.groupBy("doc", "text_key").agg(F.array_sort(F.collect_set("start")).alias("starts"))
+    settled = packed.groupBy("bucket").applyInPandas(settle, "doc long, text_key int, starts array<int>")
+    return settled.groupBy("doc", "text_key").agg(F.array_distinct(F.flatten(F.collect_list("starts"))).alias("starts"))

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partsflow.llm.copies import bucket_count, earlier_copies, with_identity
+from partsflow.llm.copies import bucket_count, places, with_identity
 
 _END = re.compile(r"\n+|[.!?]+\s+|[。！？]+\s*")
 _WORD = re.compile(r"\w+")
@@ -67,7 +67,7 @@ def without_repeated_passages(docs: DataFrame, min_words: int = 15) -> DataFrame
     stays null and has no spans.  A column named ``removed`` is replaced.
     """
     named = with_identity(docs.drop("removed"))
-    copies = earlier_copies(named, unit_digests, bucket_count(docs))
+    copies = places(named, unit_digests, bucket_count(docs))
     columns = [c for c in docs.columns if c != "removed"]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
