@@ -27,6 +27,14 @@ def with_identity(docs: DataFrame) -> DataFrame:
     return docs.withColumns({"doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)), "text_key": F.hash("text")})
 
 
+def objects(values: list) -> pd.Series:
+    """A column of arrays, strings or bytes, with its type also when empty."""
+    column = np.empty(len(values), object)
+    for i, value in enumerate(values):
+        column[i] = value
+    return pd.Series(column)
+
+
 def _grouped(pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Order by key and place, the index of each piece's key group in that
     order, and where the piece differs in place from the group's first."""
@@ -81,7 +89,7 @@ def places(docs: DataFrame, pieces_of: Callable[[str | None], tuple[np.ndarray,
                 order = np.argsort(to, kind="stable")
                 at, begin = np.unique(to[order], return_index=True)
                 yield pd.DataFrame({"bucket": at.astype(np.int64), "settled": settled,
-                                    "pieces": [x.tobytes() for x in np.split(part[order], begin[1:])][:len(at)]})
+                                    "pieces": objects([x.tobytes() for x in np.split(part[order], begin[1:])][:len(at)])})
 
     def settle(bucket: pd.DataFrame) -> pd.DataFrame:
         known, rest = (np.frombuffer(b"".join(bucket["pieces"][x]), PIECE) for x in (bucket["settled"], ~bucket["settled"]))
@@ -89,7 +97,7 @@ def places(docs: DataFrame, pieces_of: Callable[[str | None], tuple[np.ndarray,
         pieces = pieces[np.lexsort((pieces["text"], pieces["doc"]))]
         new = np.flatnonzero((pieces["doc"][1:] != pieces["doc"][:-1]) | (pieces["text"][1:] != pieces["text"][:-1])) + 1
         heads = pieces[np.concatenate([[0], new]).astype(int)] if len(pieces) else pieces
-        return pd.DataFrame({"doc": heads["doc"], "text_key": heads["text"], "starts": np.split(pieces["start"], new)[:len(heads)]})
+        return pd.DataFrame({"doc": heads["doc"], "text_key": heads["text"], "starts": objects(np.split(pieces["start"], new)[:len(heads)])})
 
     packed = docs.select("text", "doc", "text_key").mapInPandas(pack, "bucket long, settled boolean, pieces binary")
     settled = packed.groupBy("bucket").applyInPandas(settle, "doc long, text_key int, starts array<int>")

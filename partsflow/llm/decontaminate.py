@@ -79,6 +79,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, lite
         places = found if places is None else places.unionByName(found)
     if places is None:
         return named.join(items, F.lit(False)).select("doc_id", "item_id", F.lit(0).alias("start_word"), F.lit(0.0).alias("covered"))
+    places = stored(places, "benchmark-hits")
     shares = places.groupBy("doc", "text_key", "item").agg((F.sum("n") / F.first("n_windows")).alias("share")).where(F.col("share") >= coverage)
     places = stored(places.join(shares.drop("share"), ["doc", "text_key", "item"]), "benchmark-places")
 

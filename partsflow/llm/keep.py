@@ -20,6 +20,6 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def first_of_id(docs: DataFrame) -> DataFrame:
     """One row per doc_id (the first by text hash); rows without an id stay."""
-    order = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    return docs.withColumn("copy_number", F.when(F.col("doc_id").isNull(), 1).otherwise(F.row_number().over(order))).where(
-        "copy_number = 1").drop("copy_number")
+    number = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", number.alias("number"))
+    return rows.where("number = 1 or doc_id is null").select("row.*")

@@ -58,10 +58,18 @@ def rarity(texts: DataFrame, templates: tuple[Template, ...]) -> dict[str, int]:
     return dict.fromkeys(vocabulary, 0) | {r["word"]: r["count"] for r in found.groupBy("word").count().collect()}
 
 
+def _rarest(template: Template, counts: dict[str, int]) -> list[int]:
+    """Positions of the words in the key phrases, rarest first."""
+    words = template.words.split()
+    keyed = {i + j for key in template.keys or (template.words,) for i in range(len(words))
+             if words[i:i + len(key.split())] == key.split() for j in range(len(key.split()))}
+    return sorted(keyed, key=lambda i: (counts[words[i]], i))
+
+
 def _places(template: Template, counts: dict[str, int], rare: int) -> str:
     """SQL for the template's places: an array of (label, base, start, share)."""
     words = template.words.split()
-    order = sorted(range(len(words)), key=lambda i: (counts[words[i]], i))
+    order = _rarest(template, counts)
     anchor = order[0]
     at = f"x.i - {anchor}"
     tests = [f"x.w = '{words[anchor]}'", f"{at} >= 0"]
@@ -85,7 +93,7 @@ def license_notices(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES
     """
     texts = docs.select("doc_id", words_of(F.col("text")).alias("words"))
     counts = rarity(texts, templates)
-    anchors = sorted({min(t.words.split(), key=lambda w: counts[w]) for t in templates})
+    anchors = sorted({t.words.split()[_rarest(t, counts)[0]] for t in templates})
     listed = ", ".join(map(repr, anchors))
     spots = texts.withColumn("rare", F.expr(f"filter(transform(words, (w, i) -> if(w in ({listed}), struct(w, i), null)), x -> x is not null)"))
     found = spots.withColumn("places", F.expr(f"concat({', '.join(_places(t, counts, rare) for t in templates)})"))

@@ -66,9 +66,10 @@ def without_repeated_passages(docs: DataFrame, min_words: int = 15) -> DataFrame
     last.  Equal rows for one document keep and lose the same.  A null text
     stays null and has no spans.  A column named ``removed`` is replaced.
     """
-    named = with_identity(docs.drop("removed"))
-    copies = places(named, unit_digests, bucket_count(docs))
     columns = [c for c in docs.columns if c != "removed"]
+    rest = F.struct(*[F.col(f"`{c}`") for c in columns if c != "text"])
+    named = with_identity(docs.select("doc_id", "text", rest.alias("whole"))).drop("doc_id")
+    copies = places(named, unit_digests, bucket_count(docs))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -82,9 +83,7 @@ def without_repeated_passages(docs: DataFrame, min_words: int = 15) -> DataFrame
                 removed.append([{"start": a, "end": b} for a, b in spans])
             yield pd.DataFrame({"text": texts, "removed": removed, "whole": batch["whole"]})
 
-    joined = named.join(copies, ["doc", "text_key"], "left")
-    rest = F.struct(*[F.col(f"`{c}`") for c in columns if c != "text"])
-    rows = joined.select("text", "starts", rest.alias("whole"))
+    rows = named.join(copies, ["doc", "text_key"], "left").select("text", "starts", "whole")
     kind = rows.schema["whole"].dataType.simpleString()
     done = rows.mapInPandas(cut, f"text string, removed array<struct<start:int,end:int>>, whole {kind}")
     return done.select(*[F.col("text") if c == "text" else F.col(f"whole.`{c}`") for c in columns], "removed")

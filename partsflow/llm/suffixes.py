@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partsflow.llm.copies import PIECE, bucket_count, later, places, shared, with_identity
+from partsflow.llm.copies import PIECE, bucket_count, later, objects, places, shared, with_identity
 from partsflow.llm.words import mixed, span_hashes, utf8
 from partsflow.session import stored
 
@@ -110,9 +110,9 @@ def repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
             at, begin = np.unique(to[order], return_index=True)
             groups = np.split(order, begin[1:])[:len(at)]
             yield pd.DataFrame({
-                "bucket": at.astype(np.int64), "pieces": [pieces[g].tobytes() for g in groups],
-                "sizes": [np.array([-len(contents[i]) if again[i] else len(contents[i]) for i in g], np.int32).tobytes() for g in groups],
-                "content": [b"".join([contents[i] for i in g if not again[i]]) for g in groups]})
+                "bucket": at.astype(np.int64), "pieces": objects([pieces[g].tobytes() for g in groups]),
+                "sizes": objects([np.array([-len(contents[i]) if again[i] else len(contents[i]) for i in g], np.int32).tobytes() for g in groups]),
+                "content": objects([b"".join([contents[i] for i in g if not again[i]]) for g in groups])})
 
     def mark(bucket: pd.DataFrame) -> pd.DataFrame:
         pieces = np.frombuffer(b"".join(bucket["pieces"]), PIECE)

@@ -36,7 +36,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 1000, recor
     captured_at (text).  Of equal payloads of ``least_bytes`` or more, the one
     with the largest page_id is stored."""
     payload = F.coalesce("html", F.lit(""))
-    pages = pages.withColumns({"payload": payload, "n": F.octet_length(payload), "digest": F.sha1(payload.cast("binary"))})
+    pages = pages.select("page_id", "url", "html", "captured_at").withColumns({"payload": payload, "n": F.octet_length(payload), "digest": F.sha1(payload.cast("binary"))})
     large = pages.where(F.col("n") >= least_bytes).groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
     pages = pages.join(large.where("copies > 1").drop("copies"), "digest", "left")
     revisit = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original"))
