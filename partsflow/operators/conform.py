@@ -50,7 +50,7 @@ def conformed_ledger(ledger: DataFrame) -> DataFrame:
 
 
 def time_quarantine(requests: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Rows whose time text does not parse, with the raw text.
+    """One row per time text that does not parse, with the raw text.
 
     A NULL decision time of an undecided line is not an error; any other
     present text that fails to parse is.
@@ -62,11 +62,13 @@ def time_quarantine(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     ).select(
         F.lit("request_history").alias("table_name"),
         F.col("id").alias("row_id"),
-        F.when(F.col("requested_ts").isNull(), F.lit("requested_at"))
-        .otherwise(F.lit("decision_at")).alias("column_name"),
-        F.when(F.col("requested_ts").isNull(), F.col("requested_at"))
-        .otherwise(F.col("decision_at")).alias("raw_text"),
-    )
+        F.inline(F.filter(F.array(
+            F.struct(F.lit("requested_at").alias("column_name"), F.col("requested_at").alias("raw_text"),
+                     F.col("requested_ts").isNull().alias("bad")),
+            F.struct(F.lit("decision_at").alias("column_name"), F.col("decision_at").alias("raw_text"),
+                     (F.col("decision_at").isNotNull() & F.col("decision_ts").isNull()).alias("bad")),
+        ), lambda text: text["bad"])),
+    ).drop("bad")
     led = typed_ledger(ledger)
     bad_led = led.filter(F.col("changed_at").isNotNull() & F.col("changed_ts").isNull()).select(
         F.lit("stock_history").alias("table_name"),

@@ -112,8 +112,9 @@ def cascade_delete(tables: dict[str, DataFrame], ids: DataFrame) -> tuple[DataFr
     markers.  Returns the removed rows as (table_name, row_key) and the four
     tables without them.  Every step is a semi or anti join on the request
     id, so nothing is collected."""
-    ids = ids.select(F.col("id").alias("request_id")).distinct()
     req = tables["request_history"]
+    # Ids that are not in the table remove nothing, not even rows that refer to them.
+    ids = ids.join(req.select("id"), "id", "left_semi").select(F.col("id").alias("request_id")).distinct()
     com = tables["request_comments"]
     att = tables["attachments"]
     rd = tables["discussion_read"]
@@ -217,7 +218,7 @@ def reload_catalog(products: DataFrame, requests: DataFrame, ledger: DataFrame,
     numbered = with_position(incoming, [F.asc("seq")], name="_pos")
     fresh = numbered.crossJoin(top).select(
         (F.col("_top") + F.col("_pos")).cast("bigint").alias("id"), "name", "type",
-        F.col("quantity").cast("int").alias("quantity"), F.col("price").cast("float").alias("price"),
+        F.col("quantity").cast("int").alias("quantity"), F.coalesce(F.col("price").cast("float"), F.lit(0.0).cast("float")).alias("price"),
         F.lit(5).alias("reorder_level"))
     status = blocking.select((F.col("blocking_references") > 0).alias("refused"), "blocking_references")
     refused = status.select("refused")

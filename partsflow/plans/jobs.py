@@ -78,6 +78,8 @@ def checklist_answers(spark: SparkSession, root: str, *, submissions: str | None
     try:
         spark.read.parquet(path).schema
         subs = spark.read.schema(checklist.SUBMISSION_SCHEMA).parquet(path)
-    except AnalysisException:
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
         subs = spark.createDataFrame([], checklist.SUBMISSION_SCHEMA)
     return checklist.checklist_answers(read_table(spark, root, "job_assignment"), subs)

@@ -14,6 +14,7 @@ trade completeness for state size.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.errors import AnalysisException
@@ -47,11 +48,13 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
     return q
 
 
-def _partial_writer(path: str):
+def _partial_writer(path: str, result_of: Callable[[DataFrame], DataFrame]):
     """foreachBatch sink writing each batch's partial result to its own
-    folder; a replayed batch overwrites its own folder only."""
+    folder; a replayed batch overwrites its own folder only.  The batch is
+    reduced here, not in the stream, where sums and known rows would be kept
+    and repeated from one batch to the next."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
+        result_of(batch).write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
     return write
 
 
@@ -91,9 +94,11 @@ def start_ping_counts(spark: SparkSession, source: str, sink: str, checkpoint: s
                       available_now: bool = True, files_per_trigger: int | None = None):
     """Count accepted and rejected pings per user and hour, per micro-batch."""
     pings = with_coordinates(table_stream(spark, source, "location_pings", files_per_trigger))
-    parts = pings.groupBy("username", F.date_trunc("hour", "logged_at").cast("timestamp_ntz").alias("hour")) \
-        .agg(F.count_if("accepted").alias("pings"), F.count_if(~F.col("accepted")).alias("rejected"))
-    return _run(parts.writeStream.outputMode("update").foreachBatch(_partial_writer(sink)),
+
+    def counts(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("username", F.date_trunc("hour", "logged_at").cast("timestamp_ntz").alias("hour")) \
+            .agg(F.count_if("accepted").alias("pings"), F.count_if(~F.col("accepted")).alias("rejected"))
+    return _run(pings.writeStream.foreachBatch(_partial_writer(sink, counts)),
                 checkpoint, available_now)
 
 
@@ -112,8 +117,8 @@ def start_attendance(spark: SparkSession, source: str, users: DataFrame, sink: s
     """Accepted logins (stream-static join with the accounts) to distinct
     (user, day) rows per micro-batch."""
     posts = table_stream(spark, source, "form_posts", files_per_trigger)
-    days = record_logins(posts, users).select("user_id", "att_date").dropDuplicates()
-    return _run(days.writeStream.outputMode("append").foreachBatch(_partial_writer(sink)),
+    days = record_logins(posts, users).select("user_id", "att_date")
+    return _run(days.writeStream.foreachBatch(_partial_writer(sink, DataFrame.distinct)),
                 checkpoint, available_now)
 
 
