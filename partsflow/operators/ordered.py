@@ -59,6 +59,37 @@ def with_previous(df: DataFrame, key: str, order: list[str], cols: list[str],
     return out
 
 
+def in_slices(df: DataFrame, keys: list[str], order: list[str], partitions: int | None = None) -> DataFrame:
+    """``df`` stored in ranges of (keys, order), with the range's number in
+    ``_part``: the form that ``sums_over_slices`` takes."""
+    return stored(_ranged(df, [*keys, *order], partitions).withColumn("_part", F.spark_partition_id()), "running-sum")
+
+
+def sums_over_slices(staged: DataFrame, order: list[str], sums: list[tuple[list[str], str, str]]) -> DataFrame:
+    """Adds the running sums of ``with_running_sums`` to rows of ``in_slices``
+    or to any part of them.
+
+    Each slice of a key is summed locally; the totals of a key's earlier
+    slices come from a table with one row per (partition, key), scanned by
+    key, so a hot key costs one row per partition it spans.
+    """
+    by_keys: dict[tuple[str, ...], list[tuple[str, str]]] = {}
+    for sum_keys, value, name in sums:
+        by_keys.setdefault(tuple(sum_keys), []).append((value, name))
+    out = staged
+    for sum_keys, columns in by_keys.items():
+        upto = Window.partitionBy("_part", *sum_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        slices = staged.groupBy("_part", *sum_keys).agg(*[F.sum(value).alias(name) for value, name in columns])
+        earlier = Window.partitionBy(*sum_keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+        carry = slices.select("_part", *sum_keys, *[
+            F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_carry_{name}") for _, name in columns])
+        out = out.withColumns({name: F.sum(value).over(upto) for value, name in columns}) \
+            .join(carry, ["_part", *sum_keys]) \
+            .withColumns({name: F.col(f"_carry_{name}") + F.col(name) for _, name in columns}) \
+            .drop(*[f"_carry_{name}" for _, name in columns])
+    return out
+
+
 def with_running_sums(df: DataFrame, keys: list[str], order: list[str],
                       sums: list[tuple[list[str], str, str]], partitions: int | None = None) -> DataFrame:
     """Adds running sums that share one range-partitioned pass.
@@ -67,25 +98,11 @@ def with_running_sums(df: DataFrame, keys: list[str], order: list[str],
     sum of ``value`` over rows with the same ``sum_keys`` up to and including
     this row in ``order``.  Every ``sum_keys`` must start with ``keys`` (the
     range key), and ``order`` must be total within ``keys``.
-
-    Each range partition sums its slice of a key locally; the totals of a
-    key's earlier slices come from a table with one row per (partition,
-    key), scanned by key, so a hot key costs one row per partition it spans.
     """
-    staged = stored(_ranged(df, [*keys, *order], partitions).withColumn("_part", F.spark_partition_id()),
-                    "running-sum")
-    out = staged
-    for sum_keys, value, name in sums:
+    for sum_keys, _, _ in sums:
         if list(sum_keys[:len(keys)]) != list(keys):
             raise ValueError(f"{sum_keys} must start with the range key {keys}")
-        upto = Window.partitionBy("_part", *sum_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        slices = staged.groupBy("_part", *sum_keys).agg(F.sum(value).alias("_slice"))
-        earlier = Window.partitionBy(*sum_keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-        carry = slices.select("_part", *sum_keys,
-                              F.coalesce(F.sum("_slice").over(earlier), F.lit(0)).alias("_carry"))
-        out = out.withColumn("_local", F.sum(value).over(upto)).join(carry, ["_part", *sum_keys]) \
-            .withColumn(name, F.col("_carry") + F.col("_local")).drop("_local", "_carry")
-    return out.drop("_part")
+    return sums_over_slices(in_slices(df, keys, order, partitions), order, sums).drop("_part")
 
 
 def with_running_sum(df: DataFrame, keys: list[str], order: list[str], value: str, name: str,
