@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from partsflow.operators.ordered import with_running_sum
 from partsflow.session import stored
 
 MARKS = r"^(?:[ \t]{0,3}>)+"
@@ -31,6 +32,32 @@ def _lines(messages: DataFrame) -> DataFrame:
                         words.alias("words")).where("words <> ''").select("conv_id", "turn", "level", F.xxhash64("words").alias("hash"))
 
 
+def _led_back(links: DataFrame) -> DataFrame:
+    """Adds ``thread`` and ``depth`` to conv_id, turn and reply_to.
+
+    Turns that each answer the one before form a run, which is followed from
+    its first turn by counting, so only the runs' first turns are led back.
+    """
+    starts = F.when(F.col("reply_to") == F.col("turn") - 1, 0).otherwise(1)
+    turns = stored(with_running_sum(links.withColumn("starts", starts), ["conv_id"], ["turn"], "starts", "run"), "reply-runs")
+    heads = turns.where("starts = 1").select("conv_id", "run", F.col("turn").alias("head"), "reply_to")
+    answered = turns.select("conv_id", F.col("turn").alias("reply_to"), F.col("run").alias("up")).join(
+        heads.select("conv_id", F.col("run").alias("up"), F.col("head").alias("up_head")), ["conv_id", "up"])
+    paths = stored(heads.join(answered, ["conv_id", "reply_to"], "left").select(
+        "conv_id", "run", "head", F.coalesce("up", "run").alias("up"), F.coalesce("up_head", "head").alias("thread"),
+        F.coalesce(F.col("reply_to") - F.col("up_head") + 1, F.lit(0)).alias("depth"), F.col("up").isNull().alias("done")), "reply-paths")
+
+    # Every round doubles the stretch of replies that a run has been led back over.
+    while paths.where("not done").limit(1).count():
+        above = paths.select("conv_id", F.col("run").alias("up"), F.col("up").alias("higher"), F.col("thread").alias("first"),
+                             F.col("depth").alias("more"), F.col("done").alias("ended"))
+        paths = stored(paths.where("not done").join(above, ["conv_id", "up"]).select(
+            "conv_id", "run", "head", F.col("higher").alias("up"), F.col("first").alias("thread"),
+            (F.col("depth") + F.col("more")).alias("depth"), F.col("ended").alias("done")).unionByName(paths.where("done")), "reply-paths")
+    return turns.join(paths.select("conv_id", "run", "head", "thread", F.col("depth").alias("above")), ["conv_id", "run"]).select(
+        "conv_id", "turn", "reply_to", "thread", (F.col("above") + F.col("turn") - F.col("head")).cast("int").alias("depth"))
+
+
 def reply_ordered(messages: DataFrame) -> DataFrame:
     """conv_id, turn, role, text without quotes, ``reply_to``, ``thread`` (the
     turn that the replies lead back to) and ``depth`` (replies from there).
@@ -49,15 +76,6 @@ def reply_ordered(messages: DataFrame) -> DataFrame:
     links = stored(turns.join(quoted, ["conv_id", "turn"], "left").join(before, ["conv_id", "turn"], "left").select(
         "conv_id", "turn", F.coalesce("quoted", "before").alias("reply_to")), "reply-links")
 
-    # Every round doubles the stretch of replies that a message has been led back over.
-    paths = links.select("conv_id", "turn", F.coalesce("reply_to", "turn").alias("thread"), F.when(F.col("reply_to").isNull(), 0).otherwise(1).alias("depth"))
-    while True:
-        above = paths.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("higher"), F.col("depth").alias("more"))
-        paths = stored(paths.join(above, ["conv_id", "thread"]).select(
-            "conv_id", "turn", F.col("higher").alias("thread"), (F.col("depth") + F.col("more")).alias("depth"), (F.col("more") > 0).alias("moved")), "reply-paths")
-        if not paths.where("moved").limit(1).count():
-            break
-        paths = paths.drop("moved")
-    known = links.join(paths.drop("moved"), ["conv_id", "turn"])
+    known = _led_back(links)
     return messages.select("conv_id", "turn", "role", without_quotes(F.col("text")).alias("text")).join(known, ["conv_id", "turn"], "left").select(
         "conv_id", "turn", "role", "text", "reply_to", F.coalesce("thread", "turn").alias("thread"), F.coalesce("depth", F.lit(0)).alias("depth"))

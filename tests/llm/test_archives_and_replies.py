@@ -45,6 +45,23 @@ def test_replies_follow_quotes(spark):
     assert own[None, 3] == ("y", None, 3, 0)
 
 
+def test_branching_replies_lead_back_to_their_thread(spark):
+    # Made-up messages; each quotes any earlier one, answers the one before it, or comes after a gap and starts a thread.
+    rng, rows, expected = random.Random(7), [], {}
+    for conv in range(3):
+        turn = 0
+        for _ in range(120):
+            turn += 1 if rng.random() < 0.95 else 2
+            earlier = [t for c, t in expected if c == conv]
+            source = rng.choice(earlier) if earlier and rng.random() < 0.5 else turn - 1 if turn - 1 in earlier else None
+            quote = f"> note {source} of {conv}\n" if source is not None and source != turn - 1 else ""
+            rows.append((conv, turn, "user", f"{quote}note {turn} of {conv}"))
+            _, thread, depth = expected.get((conv, source), (None, turn, -1))
+            expected[conv, turn] = source, thread, depth + 1
+    got = quotes.reply_ordered(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    assert {(r.conv_id, r.turn): (r.reply_to, r.thread, r.depth) for r in got} == expected and len(got) == len(rows)
+
+
 def test_pipeline_stages_keep_columns(spark, root_small, tmp_out):
     for number, docs in enumerate((odd_docs(spark), odd_docs(spark).limit(0), spark.read.parquet(f"{root_small}/documents.parquet"))):
         first, columns = docs.count(), docs.columns
