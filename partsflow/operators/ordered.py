@@ -111,3 +111,23 @@ def with_running_sum(df: DataFrame, keys: list[str], order: list[str], value: st
     up to and including this row in ``order`` (which must be total within
     the keys); see ``with_running_sums``."""
     return with_running_sums(df, keys, order, [(keys, value, name)], partitions)
+
+
+def with_latest(df: DataFrame, keys: list[str], order: list[str], cols: list[str],
+                partitions: int | None = None) -> DataFrame:
+    """Replaces NULLs of ``cols`` by the last value that is not NULL on an
+    earlier row of the same ``keys``; ``order`` must be total within them.
+
+    As with running sums, only one row per (partition, key) crosses slices.
+    """
+    staged = in_slices(df, keys, order, partitions)
+    upto = Window.partitionBy("_part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    ends = staged.groupBy("_part", *keys).agg(*[
+        F.max_by(c, F.when(F.col(c).isNotNull(), F.struct(*order))).alias(c) for c in cols])
+    carry = ends.select("_part", *keys, *[
+        F.last(c, ignorenulls=True).over(earlier).alias(f"_carry_{c}") for c in cols])
+    return staged.withColumns({c: F.last(c, ignorenulls=True).over(upto) for c in cols}) \
+        .join(carry, ["_part", *keys]) \
+        .withColumns({c: F.coalesce(c, f"_carry_{c}") for c in cols}) \
+        .drop("_part", *[f"_carry_{c}" for c in cols])
