@@ -36,14 +36,8 @@ CHECKLIST = [
     ]),
 ]
 
-# Header fields shown before the checklist: (label, key).
-TOP_FIELDS = [
-    ("Date", "date"),
-    ("Inspector", "inspector"),
-    ("Explanation of Defects", "defects"),
-    ("Operator Signature", "operator_signature"),
-    ("Mechanic Signature", "mechanic_signature"),
-]
+# Keys of the header fields, in form order.
+HEADER_KEYS = ["date", "inspector", "defects", "operator_signature", "mechanic_signature"]
 
 MISSING = "—"
 SUBMISSION_SCHEMA = "job_id BIGINT, submitted_by STRING, data STRING, submitted_at TIMESTAMP_NTZ"
@@ -82,4 +76,4 @@ def checklist_headers(submissions: DataFrame) -> DataFrame:
     return submissions.select(
         "job_id", "submitted_by", "submitted_at",
         *[F.coalesce(F.try_element_at(answers, F.lit(key)), F.lit(MISSING)).alias(key)
-          for _, key in TOP_FIELDS])
+          for key in HEADER_KEYS])

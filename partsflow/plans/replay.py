@@ -18,18 +18,12 @@ from partsflow.functions.times import seconds_text
 from partsflow.operators import decisions, forms, movements
 from partsflow.operators import ledger as ledger_ops
 from partsflow.operators.collaboration import thread_views, upsert_read_markers
-from partsflow.operators.ranking import with_position
 from partsflow.operators.workforce import ingest_locations
+from partsflow.operators.writeback import with_new_ids
 from partsflow.sources import read_tables
 from partsflow.sources.sinks import write_parquet
 
 
-def _with_new_ids(rows: DataFrame, existing: DataFrame, order: list, id_col: str = "id") -> DataFrame:
-    top = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_top"))
-    return with_position(rows, order, name="_pos").crossJoin(top).withColumn(
-        id_col, (F.col("_top") + F.col("_pos")).cast("bigint")).drop("_top", "_pos")
-
-
 def replay_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The final state of every table after the form log."""
     t = read_tables(spark, root)
@@ -40,7 +34,7 @@ def replay_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     kept_users = users.join(changes.select("username"), "username", "left_anti").select(*users.columns)
     updated = users.select("id", "username").join(changes.filter(~F.col("created")), "username") \
         .select(*users.columns)
-    created = _with_new_ids(changes.filter("created").drop("created"), users, [F.asc("username")])
+    created = with_new_ids(changes.filter("created").drop("created"), users, [F.asc("username")])
     users_out = reduce(DataFrame.unionByName, [kept_users, updated, created.select(*users.columns)])
 
     # Movements and the stock they leave.
@@ -61,7 +55,7 @@ def replay_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
             "id", F.coalesce("_e.name", "name").alias("name"), F.coalesce("_e.type", "type").alias("type"),
             F.coalesce("_level", "quantity").cast("int").alias("quantity"), "price", "reorder_level")
     names = products_out.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
-    new_ledger = _with_new_ids(moves.join(names, "product_id", "left"), t["stock_history"],
+    new_ledger = with_new_ids(moves.join(names, "product_id", "left"), t["stock_history"],
                                [F.asc("posted_at"), F.asc("seq"), F.asc("kind"), F.asc("product_id")])
     ledger_out = t["stock_history"].unionByName(new_ledger.select(
         "id", "product_id", "product_name", F.lit(None).cast("string").alias("changed_by"), "old_quantity",
@@ -128,16 +122,16 @@ def replay_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     done = forms.complete_jobs(posts, jobs, users).select("id", F.lit(True).alias("_done"))
     jobs_kept = jobs.join(done, "id", "left").withColumn(
         "status", F.when(F.col("_done"), F.lit("completed")).otherwise(F.col("status"))).drop("_done")
-    new_jobs = _with_new_ids(forms.create_jobs(posts, users), jobs, [F.asc("seq")])
+    new_jobs = with_new_ids(forms.create_jobs(posts, users), jobs, [F.asc("seq")])
     jobs_out = jobs_kept.unionByName(new_jobs.select(*jobs.columns))
     comments = t["request_comments"]
-    new_comments = _with_new_ids(forms.append_comments(posts, users, requests), comments, [F.asc("seq")])
+    new_comments = with_new_ids(forms.append_comments(posts, users, requests), comments, [F.asc("seq")])
     comments_out = comments.unionByName(new_comments.select(*comments.columns))
     markers_out = upsert_read_markers(t["discussion_read"], thread_views(posts, requests))
     logins = forms.record_logins(posts, users)
     attendance_out = forms.daily_attendance(t["user_attendance"], logins)
-    photos_out = t["user_login_snapshots"].unionByName(logins.select(
-        "user_id", "snapshot_key", F.to_timestamp(F.lit(None)).cast("timestamp_ntz").alias("captured_at")))
+    photos_out = t["user_login_snapshots"].unionByName(logins.join(posts.select("seq", "posted_at"), "seq").select(
+        "user_id", "snapshot_key", F.col("posted_at").alias("captured_at")))
     locations_out = ingest_locations(t["location_pings"]).unionByName(
         logins.join(posts.select("seq", "posted_at"), "seq").select(
             "username", "latitude", "longitude", F.col("posted_at").alias("logged_at")))
