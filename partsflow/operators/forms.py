@@ -122,9 +122,9 @@ def _cart_events(posts: DataFrame, users: DataFrame, products: DataFrame) -> Dat
     return ev.join(known, F.col("product_id") == F.col("_pid"), "left").drop("_pid")
 
 
-def _cart_lines(events: DataFrame) -> DataFrame:
-    """Lines in the cart at the end of their epoch: the first valid add of a
-    product after its latest remove within the epoch."""
+def _valid_adds(events: DataFrame) -> DataFrame:
+    """Adds that break no rule, with the number of removes of the product
+    before them (``_seg``) and in the whole epoch (``_removes``)."""
     adds_removes = events.filter(F.col("action").isin("cart_add", "cart_remove")
                                  & F.col("product_id").isNotNull())
     is_remove = (F.col("action") == "cart_remove").cast("long")
@@ -133,14 +133,23 @@ def _cart_lines(events: DataFrame) -> DataFrame:
                            "_is_remove", "_removes_upto")
     totals = seg.groupBy(*keys).agg(F.sum("_is_remove").alias("_removes"))
     seg = seg.withColumn("_seg", F.col("_removes_upto") - F.col("_is_remove")).join(totals, keys)
-    valid_add = seg.filter(
+    return seg.filter(
         (F.col("action") == "cart_add") & (F.col("quantity") >= 1) & F.col("product_name").isNotNull()
         & (F.coalesce(F.col("reason"), F.lit("")) != "")
         & (F.coalesce(F.col("drone_number"), F.lit("")) != ""))
-    first_add = valid_add.groupBy("actor", "epoch", "product_id", "_seg", "_removes").agg(
+
+
+def _first_adds(valid: DataFrame) -> DataFrame:
+    """The add that put each line in the cart; later ones find it there."""
+    return valid.groupBy("actor", "epoch", "product_id", "_seg", "_removes").agg(
         F.min_by(F.struct("posted_at", "seq", "quantity", "reason", "sub_reason", "drone_number",
                           "product_name"), c.order_key()).alias("_a"))
-    kept = first_add.filter(F.col("_seg") == F.col("_removes"))
+
+
+def _cart_lines(events: DataFrame) -> DataFrame:
+    """Lines in the cart at the end of their epoch: the first valid add of a
+    product after its latest remove within the epoch."""
+    kept = _first_adds(_valid_adds(events)).filter(F.col("_seg") == F.col("_removes"))
     return kept.select("actor", "epoch", "product_id", "_a.*")
 
 
@@ -162,11 +171,17 @@ def validate_request_lines(lines: DataFrame, products: DataFrame, check_stock: b
 
 
 def cart_refusals(posts: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
-    """Cart adds that were refused, with a reason (duplicates excepted)."""
-    ev = _cart_events(posts, users, products).filter(F.col("action") == "cart_add")
-    checked = validate_request_lines(ev, products)
-    return checked.select("seq", "actor", F.col("reject_reason").alias("reason")) \
-        .filter(F.col("reason").isNotNull())
+    """Cart adds that changed nothing, with the reason: only viewers have a
+    cart, the line must be valid, and a product is in the cart once."""
+    others = c.with_role(c.of_action(posts, "cart_add"), users).filter(~c.is_viewer()).select(
+        "seq", "actor", F.when(F.col("actor_role").isNull(), "unknown_actor").otherwise("not_viewer").alias("reason"))
+    events = _cart_events(posts, users, products)
+    invalid = validate_request_lines(events.filter(F.col("action") == "cart_add"), products).select(
+        "seq", "actor", F.col("reject_reason").alias("reason")).filter(F.col("reason").isNotNull())
+    valid = _valid_adds(events)
+    repeated = valid.join(_first_adds(valid).select("_a.seq"), "seq", "left_anti").select(
+        "seq", "actor", F.lit("already_in_cart").alias("reason"))
+    return others.unionByName(invalid).unionByName(repeated)
 
 
 def resolve_carts(posts: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
