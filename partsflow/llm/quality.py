@@ -4,11 +4,12 @@ Every text gets a vector of statistics.  Per language and source, a robust
 centre and covariance are estimated by the minimum covariance determinant:
 the rows closest to the present centre are kept, centre and covariance are
 taken anew from them, and so on.  A text whose squared Mahalanobis distance
-is beyond the cutoff is rejected.
+is beyond what chance allows (a quantile of chi-square) is rejected.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,8 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 STATISTICS = ["word_length", "symbols", "repeated_lines", "repeated_words"]
 # Spread below which a difference in a statistic says nothing: it is added to
 # the covariance, which else is singular where most texts have a share of zero.
-TOLERANCE = {"word_length": 0.05, "symbols": 0.08, "repeated_lines": 0.08, "repeated_words": 0.08}
+# Ordinary texts repeat a line now and then, but hardly hold symbols.
+TOLERANCE = {"word_length": 0.05, "symbols": 0.04, "repeated_lines": 0.08, "repeated_words": 0.08}
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -82,8 +84,30 @@ def with_statistics(counts: DataFrame) -> DataFrame:
     })
 
 
-def _moments(rows: DataFrame) -> DataFrame:
-    """Per group the mean vector and the inverse covariance, as columns."""
+def chi_square(x: float, degrees: int) -> float:
+    """The chance of a value up to ``x``, for an even number of degrees."""
+    return 1 - math.exp(-x / 2) * sum((x / 2) ** k / math.factorial(k) for k in range(degrees // 2))
+
+
+def chi_square_quantile(chance: float, degrees: int) -> float:
+    """The value that is not exceeded with this chance (under 1)."""
+    low, high = 0.0, 1.0
+    while chi_square(high, degrees) < chance:
+        high *= 2
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if chi_square(middle, degrees) < chance else (low, middle)
+    return high
+
+
+def _moments(rows: DataFrame, share: float) -> DataFrame:
+    """Per group the mean vector and the inverse covariance, as columns.
+
+    ``rows`` are the innermost ``share`` of their group, which spread less than
+    the whole; the covariance is scaled to that of all rows.
+    """
+    n = len(STATISTICS)
+    scale = share / chi_square(chi_square_quantile(share, n), n + 2) if share < 1 else 1.0
     pairs = [(a, b) for i, a in enumerate(STATISTICS) for b in STATISTICS[i:]]
     sums = rows.groupBy("group").agg(*[F.avg(a).alias(f"mean_{a}") for a in STATISTICS],
                                      *[F.covar_pop(a, b).alias(f"{a}:{b}") for a, b in pairs])
@@ -94,7 +118,7 @@ def _moments(rows: DataFrame) -> DataFrame:
             for a, b in pairs:
                 i, j = STATISTICS.index(a), STATISTICS.index(b)
                 cov[:, i, j] = cov[:, j, i] = batch[f"{a}:{b}"]
-            inverse = np.linalg.inv(cov + np.diag([TOLERANCE[a] ** 2 for a in STATISTICS]))
+            inverse = np.linalg.inv(scale * cov + np.diag([TOLERANCE[a] ** 2 for a in STATISTICS]))
             out = batch[["group", *(f"mean_{a}" for a in STATISTICS)]].copy()
             for a, b in pairs:
                 out[f"{a}:{b}"] = inverse[:, STATISTICS.index(a), STATISTICS.index(b)]
@@ -131,20 +155,21 @@ def distances(rows: DataFrame, share: float = 0.75, steps: int = 3, min_rows: in
     for _ in range(steps):
         away = _with_distance(rows, moments)
         cuts = away.groupBy("group").agg(F.percentile_approx("distance", share, 1000).alias("cut"))
-        moments = stored(_moments(away.join(cuts, "group").where("distance <= cut")), "quality-moments")
+        moments = stored(_moments(away.join(cuts, "group").where("distance <= cut"), share), "quality-moments")
     return _with_distance(rows, moments)
 
 
-def quality_verdicts(docs: DataFrame, cutoff: float = 40.0, share: float = 0.75) -> DataFrame:
+def quality_verdicts(docs: DataFrame, chance: float = 0.9999, share: float = 0.75) -> DataFrame:
     """One row per document with its counts and ``kept``.
 
     ``base_failed`` marks texts of under 20 words and texts with over 30 % of
     their words in repeated 8-word sequences; they take no part in the
-    estimates.  Of the rest, those with a squared distance beyond ``cutoff``
-    are not kept.  A null text is an empty one; a null language or source is
-    a kind of its own; repeated rows each get their verdict; other columns
-    are ignored; an empty table gives no rows.
+    estimates.  Of the rest, those with a squared distance that normal texts
+    stay below with ``chance`` are kept.  A null text is an empty one; a null
+    language or source is a kind of its own; repeated rows each get their
+    verdict; other columns are ignored; an empty table gives no rows.
     """
+    cutoff = chi_square_quantile(chance, len(STATISTICS))
     counted = stored(with_statistics(with_counts(docs)), "quality-counts").withColumn(
         "base_failed", F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words"))
     failed = counted.where("base_failed").withColumn("distance", F.lit(None).cast("double"))

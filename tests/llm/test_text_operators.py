@@ -44,7 +44,22 @@ def test_quality_keeps_good_texts(docs, spark, root_small):
     labels = spark.read.parquet(f"{root_small}/labels.parquet")
     judged = quality.quality_verdicts(docs["real"]).where("not base_failed").join(labels, "doc_id")
     kept = {r.quality: r.kept for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
-    assert kept[1] > 0.98 and kept[0] < 0.6
+    assert kept[1] > 0.98 and kept[0] < 0.1
+
+
+def test_quality_rejects_a_tenth_of_symbols(spark):
+    # Made-up texts: ordinary ones of many lengths, and table debris with a symbol behind every other word.
+    rng = random.Random(5)
+    words = "the ferry left harbour with nine sleepy passengers nobody noticed that captain stayed ashore".split()
+    plain = [" ".join(rng.choice(words) for _ in range(rng.randrange(40, 400))) for _ in range(400)]
+    debris = [" ".join(rng.choice(words) + rng.choice(["", " |"]) for _ in range(150)) for _ in range(20)]
+    rows = [(i, t, "en", "web") for i, t in enumerate(plain + debris)]
+    kept = {r.doc_id for r in quality.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).where("kept").collect()}
+    assert not kept & set(range(400, 420)) and len(kept) > 390
+
+
+def test_chi_square():
+    assert [round(quality.chi_square_quantile(p, 4), 2) for p in (0.5, 0.95, 0.999)] == [3.36, 9.49, 18.47]
 
 
 @pytest.mark.parametrize("kind", ["odd", "real", "none"])
