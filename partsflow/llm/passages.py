@@ -2,8 +2,9 @@
 
 Texts are cut into lines, and long lines at sentence ends, since passages are
 often pasted within a line.  The digests of the normalised units are compared
-over all texts: the earliest place keeps its unit, and runs of later copies
-are removed where they are long enough to be a passage.
+over all texts: the earliest place keeps its unit.  Later copies go where they
+make up whole lines, and within a line where they are long enough to be a
+passage.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ from partsflow.llm.copies import bucket_count, places, with_identity
 
 _END = re.compile(r"\n+|[.!?]+\s+|[。！？]+\s*")
 _WORD = re.compile(r"\w+")
+# Thai to Lao, Burmese, Khmer, kana and Chinese characters are written without
+# blanks; there each character counts as a word of a passage's length.
+_UNSPACED = "\u0e01-\u0eff\u1000-\u109f\u1780-\u17ff\u3041-\u3096\u30a1-\u30fa\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_LENGTH = re.compile(rf"[{_UNSPACED}]|[^\W{_UNSPACED}]+")
 
 
 def unit_edges(text: str) -> list[int]:
@@ -43,24 +48,35 @@ def unit_digests(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
 
 def repeated_spans(text: str, starts: set[int], min_words: int) -> list[tuple[int, int]]:
-    """Runs of repeated units with ``min_words`` words or more.  Units without
-    words neither end a run nor stand at its end."""
+    """Runs of repeated units with ``min_words`` words or more, and of shorter
+    runs the whole lines.  Units without words neither end a run nor stand at
+    its end."""
     spans, begin, end, words = [], None, 0, 0
+    line, line_end, fresh = None, 0, True
     edges = unit_edges(text)
     for a, b in [*zip(edges, edges[1:]), (len(text), len(text))]:
+        spoken = _WORD.search(text, a, b) is not None
         if a in starts and a < b:
             begin, end = a if begin is None else begin, b
-            words += len(_WORD.findall(text[a:b]))
-        elif a == b or _WORD.search(text, a, b):
+            words += len(_LENGTH.findall(text, a, b))
+            line = a if line is None and fresh else line
+        elif a == b or spoken:
             if begin is not None and words >= min_words:
                 spans.append((begin, end))
-            begin, words = None, 0
+            elif line is not None and line < line_end:
+                spans.append((line, line_end))
+            begin, words, line, line_end = None, 0, None, 0
+        closes = b == len(text) or text.find("\n", a, b) >= 0
+        if closes and line is not None:
+            line_end = end
+        fresh = closes or fresh and not spoken
     return spans
 
 
 def without_repeated_passages(docs: DataFrame, min_words: int = 15) -> DataFrame:
     """All columns of ``docs``, ``text`` without its repeated passages, and
     ``removed``, their (start, end) in characters of the text as it was.
+    Only copies within a line need ``min_words`` words.
 
     Places are ranked by doc_id, then by start; documents without an id come
     last.  Equal rows for one document keep and lose the same.  A null text

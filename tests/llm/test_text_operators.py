@@ -118,6 +118,16 @@ def test_passages_keep_the_first_place(docs, kind):
         assert len(r.text or "") == len(text or "") - sum(b - a for a, b in spans)
 
 
+def test_short_lines_and_unspaced_passages_go(spark):
+    # Made-up texts.
+    passage = "渡船在黎明时分离开了港口船上有九名昏昏欲睡的乘客。"
+    texts = ["Share this page\nA ferry left. See you soon.\n" + passage, "Bells rang. See you soon. Fog came.\nshare this page!\nNobody saw it.",
+             "新的开始。" + passage + "新的结尾。", "A ferry left. See you soon.\nNoon.\nShare this page"]
+    rows = passages.without_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.text for r in sorted(rows, key=lambda r: r.doc_id)] == [
+        texts[0], "Bells rang. See you soon. Fog came.\nNobody saw it.", "新的开始。新的结尾。", "Noon.\n"]
+
+
 @pytest.mark.parametrize("kind", ["odd", "real", "none"])
 def test_repeated_bytes(docs, kind):
     seen, want = set(), []
