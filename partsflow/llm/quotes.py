@@ -1,8 +1,8 @@
 """Links replies to the messages they quote and orders conversations by reply.
 
 Quote markers at the start of a line give its level.  Each quoted line is
-normalised, hashed and joined with the first message of its conversation that
-wrote it itself; a reply answers the latest message it quotes at the lowest
+normalised, hashed and led back to the latest message before it that wrote it
+itself in the same conversation; a reply answers the latest message it quotes at the lowest
 level.  The quotes are then dropped.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partsflow.operators.ordered import with_running_sum
+from partsflow.operators.ordered import with_latest, with_running_sum
 from partsflow.session import stored
 
 MARKS = r"^(?:[ \t]{0,3}>)+"
@@ -67,10 +67,11 @@ def reply_ordered(messages: DataFrame) -> DataFrame:
     if there is one.  Repeated rows stay and get the same links; rows without
     conv_id or turn start a thread; a null text stays null.
     """
-    lines = stored(_lines(messages), "message-lines")
-    written = lines.where("level = 0").groupBy("conv_id", "hash").agg(F.min("turn").alias("source"))
-    quoted = lines.where("level > 0").join(written, ["conv_id", "hash"]).where("source < turn").groupBy("conv_id", "turn").agg(
-        F.max(F.struct(-F.col("level"), F.col("source"))).getField("source").alias("quoted"))
+    lines = _lines(messages).where("conv_id is not null and turn is not null").distinct()
+    # Within a turn its own words come last, so that no message quotes itself.
+    lines = lines.select("conv_id", "hash", "turn", (-F.col("level")).alias("rank"), F.when(F.col("level") == 0, F.col("turn")).alias("source"))
+    quoted = with_latest(lines, ["conv_id", "hash"], ["turn", "rank"], ["source"]).where("rank < 0 and source is not null").groupBy("conv_id", "turn").agg(
+        F.max(F.struct("rank", "source")).getField("source").alias("quoted"))
     turns = messages.select("conv_id", "turn").where("conv_id is not null and turn is not null").distinct()
     before = turns.select("conv_id", (F.col("turn") + 1).alias("turn"), F.col("turn").alias("before"))
     links = stored(turns.join(quoted, ["conv_id", "turn"], "left").join(before, ["conv_id", "turn"], "left").select(

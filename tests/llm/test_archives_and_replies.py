@@ -45,6 +45,14 @@ def test_replies_follow_quotes(spark):
     assert own[None, 3] == ("y", None, 3, 0)
 
 
+def test_repeated_lines_lead_to_the_latest_message(spark):
+    # Made-up turns.
+    said = ["Is it open?", "Ask Ann.", "Yes", "Since when?", "Noon.", "And the gate?", "Let me look.", "Well?", "Yes", "Good.", "> Yes\nYes", "> Yes\nThanks"]
+    rows = [(1, i, "user", text) for i, text in enumerate(said)]
+    got = {r.turn: r.reply_to for r in quotes.reply_ordered(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()}
+    assert (got[10], got[11]) == (8, 10)
+
+
 def test_branching_replies_lead_back_to_their_thread(spark):
     # Made-up messages; each quotes any earlier one, answers the one before it, or comes after a gap and starts a thread.
     rng, rows, expected = random.Random(7), [], {}
