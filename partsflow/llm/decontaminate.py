@@ -4,7 +4,8 @@ Numbers, units and capitalised words become typed placeholders.  Windows of
 these templates are joined by hash with those of the benchmark.  Where a
 document follows an item, the values behind the placeholders must agree: equal
 values in the item stand for equal values in the document, and different ones
-for different ones.
+for different ones.  Windows that are mostly placeholders are joined by their
+own words, so questions full of numbers and names are found where copied.
 """
 
 from __future__ import annotations
@@ -40,23 +41,31 @@ def _templates(rows: DataFrame) -> DataFrame:
         "words": F.split("line", " "), "template": F.split(template_of(F.col("line")), " ")}).drop("line")
 
 
-def _windows(rows: DataFrame, size: int, *keys: str) -> DataFrame:
-    """keys, at (from 1) and hash of each ``size`` words of the template."""
-    hashes = F.expr(f"case when size(template) >= {size} then "
-                    f"transform(sequence(1, size(template) - {size - 1}), i -> xxhash64(slice(template, i, {size}))) end")
-    return rows.select(*keys, F.posexplode(hashes).alias("at", "hash")).withColumn("at", F.col("at") + 1)
+def _windows(rows: DataFrame, size: int, literal: int, *keys: str) -> DataFrame:
+    """keys, at (from 1), hash and ``free`` of each ``size`` words.  Free windows
+    have ``literal`` words that are no placeholders and the hash of their
+    template; others have that of their words."""
+    rows = rows.withColumn("plain", F.expr("transform(template, x -> not startswith(x, '#'))"))
+    # Each array is named outside of the lambda too: else Spark would build it anew for every window.
+    windows = F.expr(f"case when least(size(template), size(words), size(plain)) >= {size} then transform(sequence(1, size(template) - {size - 1}), i -> "
+                     f"if(size(array_remove(slice(plain, i, {size}), false)) >= {min(literal, size)}, "
+                     f"struct(xxhash64(slice(template, i, {size})) as hash, true as free), "
+                     f"struct(xxhash64(transform(slice(words, i, {size}), x -> lower(x))) as hash, false as free))) end")
+    return rows.select(*keys, F.posexplode(windows).alias("at", "window")).select(*keys, (F.col("at") + 1).alias("at"), "window.*")
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, literal: int = 5,
-                    coverage: float = 0.5, broadcast_rows: int = 500_000) -> DataFrame:
+                    coverage: float = 0.5, run: int = 13, broadcast_rows: int = 500_000) -> DataFrame:
     """(doc_id, item_id, start_word, covered) for each document that holds at
-    least the share ``coverage`` of an item's windows.
-
-    Windows with under ``literal`` words that are no placeholders don't count,
-    as they fit too much.  Items shorter than a window are looked for whole;
-    items without words or with too few literal words match nothing.  Null
-    texts are empty.  Repeated documents or items are reported once.  The
-    benchmark's windows are broadcast only up to ``broadcast_rows`` rows.
+    least the share ``coverage`` of an item's windows, or ``run`` of its words
+    in a row whatever share they are.
+
+    Windows with under ``literal`` words that are no placeholders fit too much
+    as templates, so they count where their very words are there.  Items
+    shorter than a window are looked for whole; items without words match
+    nothing.  Case and punctuation don't count in words.  Null texts are empty.
+    Repeated documents or items are reported once.  The benchmark's windows are
+    broadcast only up to ``broadcast_rows`` rows.
     """
     items = stored(_templates(benchmark.select("item_id", "text").distinct()).drop("text").where("words[0] <> ''")
                    .withColumn("item", F.xxhash64("item_id", "words")), "benchmark-templates")
@@ -65,23 +74,24 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, lite
     places = None
     for size in sizes:
         own = items.where(f"size(template) >= {size}" if size == window else f"size(template) = {size}")
-        kept = _windows(own.withColumn("plain", F.expr("transform(template, x -> int(not startswith(x, '#')))")), size, "item", "plain").where(
-            F.expr(f"aggregate(slice(plain, at, {size}), 0, (a, x) -> a + x) >= {min(literal, size)}")).select("item", "at", "hash")
-        kept = stored(kept, "benchmark-windows")
+        kept = stored(_windows(own, size, literal, "item"), "benchmark-windows")
         n = kept.count()
-        if not n:
-            continue
-        kept = kept.join(kept.groupBy("item").agg(F.count("*").alias("n_windows")), "item").withColumnRenamed("at", "item_at")
-        found = _windows(_templates(named.select("doc", "text_key", "text")), size, "doc", "text_key").join(
-            F.broadcast(kept) if n <= broadcast_rows else kept, "hash")
-        found = found.groupBy("doc", "text_key", "item", "n_windows", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-            F.count_distinct("item_at").alias("n"), F.min("item_at").alias("first"), (F.max("item_at") + size - 1).alias("last"))
+        kept = kept.join(kept.groupBy("item").agg(F.count("*").alias("n_windows"), F.count_if("free").alias("n_free")), "item").withColumnRenamed("at", "item_at")
+        found = _windows(_templates(named.select("doc", "text_key", "text")), size, literal, "doc", "text_key").join(
+            F.broadcast(kept) if n <= broadcast_rows else kept, ["hash", "free"])
+        at = F.when(F.col("free"), F.col("item_at"))
+        found = found.groupBy("doc", "text_key", "item", "n_windows", "n_free", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+            F.count_distinct("item_at").alias("n"), F.count_distinct(at).alias("free"), F.min(at).alias("first"), (F.max(at) + size - 1).alias("last"),
+            F.min("item_at").alias("begin"), (F.max("item_at") + size - 1).alias("end"))
         places = found if places is None else places.unionByName(found)
     if places is None:
         return named.join(items, F.lit(False)).select("doc_id", "item_id", F.lit(0).alias("start_word"), F.lit(0.0).alias("covered"))
+    # Of all windows, or of the free ones alone: those with other names and numbers have only these.
+    covered = F.greatest(F.sum("n") / F.first("n_windows"), F.sum("free") / F.nullif(F.first("n_free"), F.lit(0)))
     places = stored(places, "benchmark-hits")
-    shares = places.groupBy("doc", "text_key", "item").agg((F.sum("n") / F.first("n_windows")).alias("share")).where(F.col("share") >= coverage)
-    places = stored(places.join(shares.drop("share"), ["doc", "text_key", "item"]), "benchmark-places")
+    enough = places.groupBy("doc", "text_key", "item").agg(covered.alias("share"), F.max("n").alias("most")).where(
+        (F.col("share") >= coverage) | (F.col("most") > run - window))
+    places = stored(places.join(enough.drop("share", "most"), ["doc", "text_key", "item"]), "benchmark-places")
 
     texts = _templates(named.select("doc_id", "doc", "text_key", "text").join(places.select("doc", "text_key").distinct(), ["doc", "text_key"]).distinct())
     there = places.join(texts.select("doc_id", "doc", "text_key", F.col("words").alias("doc_words"), F.col("template").alias("doc_template")), ["doc", "text_key"]).join(
@@ -91,11 +101,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, lite
         "first": F.expr("if(first > 1 and shift >= 0 and slice(template, 1, first - 1) = slice(doc_template, shift + 1, first - 1), 1, first)"),
         "last": F.expr("if(last < size(template) and slice(template, last + 1, size(template)) = slice(doc_template, last + shift + 1, size(template) - last), size(template), last)")})
     values = F.expr("filter(transform(sequence(first, last), i -> struct(template[i - 1] as kind, words[i - 1] as a, doc_words[i + shift - 1] as b)), x -> startswith(x.kind, '#'))")
-    agreed = there.withColumn("bound", F.array_distinct(values)).where(
-        "size(bound) = size(array_distinct(bound.a)) and size(bound) = size(array_distinct(bound.b))")
+    same = F.expr("concat_ws('', transform(sequence(begin, end), i -> if(lower(words[i - 1]) = lower(doc_words[i + shift - 1]), '=', ' ')))")
+    agreed = there.withColumns({"bound": F.array_distinct(values), "run": F.array_max(F.transform(F.split(same, " "), F.length))}).where(
+        (F.col("run") >= run) | F.expr("first is null or size(bound) = size(array_distinct(bound.a)) and size(bound) = size(array_distinct(bound.b))"))
     return agreed.groupBy("doc_id", "text_key", "item_id", "item").agg(
-        F.min(F.col("first") + F.col("shift") - 1).alias("start_word"),
-        F.least(F.lit(1.0), F.sum("n") / F.first("n_windows")).alias("covered")).where(F.col("covered") >= coverage).select(
+        F.min(F.least("first", "begin") + F.col("shift") - 1).alias("start_word"),
+        F.least(F.lit(1.0), covered).alias("covered"), F.max("run").alias("run")).where((F.col("covered") >= coverage) | (F.col("run") >= run)).select(
         "doc_id", "item_id", "start_word", "covered")
 
 

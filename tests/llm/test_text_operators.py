@@ -190,6 +190,17 @@ def test_benchmark_leaks(spark, docs, root_small):
     assert there and there <= got
 
 
+def test_benchmark_items_of_numbers_and_parts_of_long_ones(spark):
+    # Made-up questions and documents.
+    long = STORY + "How many passengers were on board when the second boat came back from the island with all of its lamps lit?"
+    items = [(1, "Compute 12 + 7 - 3"), (2, "What is 12 plus 7"), (3, "Add 3 kg, 14 kg, 15 kg, 92 kg and 65 kg for Ann, Bob and Eve"), (4, long)]
+    texts = ["Quiz: compute 12 + 7 - 3. Good luck.", "So what is 12 plus 7? Nobody knew.", "Now " + items[2][1] + ", please.",
+             "He read: " + " ".join(long.split()[:14]) + " and slept.", "Compute 13 + 7 - 3. What is 12 plus 8? " + " ".join(long.split()[:9])]
+    found = decontaminate.benchmark_leaks(spark.createDataFrame(list(enumerate(texts, 1)), "doc_id long, text string"),
+                                          spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.start_word) for r in found) == [(1, 1, 1), (2, 2, 1), (3, 3, 1), (4, 4, 2)]
+
+
 @pytest.mark.parametrize("kind", ["odd", "real", "none"])
 def test_license_places(docs, kind):
     phrases = {t.words: t.label for t in licenses.TEMPLATES if t.base}
