@@ -7,11 +7,12 @@ over the byte limit is split on its next bit; the others stay as they are.
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partsflow.session import stored
+from partsflow.session import scratch_path, stored
 
 
 def _prefix(address: Column, depth: Column | int) -> Column:
@@ -21,18 +22,20 @@ def _prefix(address: Column, depth: Column | int) -> Column:
 
 
 def shard_rows(docs: DataFrame, max_bytes: int = 8 << 20, step: int = 8) -> DataFrame:
-    """doc_id, n_bytes of the text and ``shard``, a string of bits, per row.
+    """Every row with ``n_bytes`` of its text and ``shard``, a string of bits.
 
     No shard exceeds ``max_bytes``, but for a single text that does so alone.
     32 bits come from the id, so a repeated id stays together while it fits;
     32 more come from the row's place and part even equal rows.  A null id is
     one key, a null text has no bytes.  ``step`` is the number of bits that
-    are looked at together; it doesn't change the result.
+    are looked at together; it doesn't change the result.  Columns named
+    ``n_bytes`` or ``shard`` are replaced.
     """
     number = F.monotonically_increasing_id()
     low = F.xxhash64(number).bitwiseAND(F.lit(0xFFFFFFFF))
     high = F.shiftleft(F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 32)
-    rows = stored(docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+    columns = [c for c in docs.columns if c.lower() not in ("n_bytes", "shard")]
+    rows = stored(docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("whole"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                               high.bitwiseOR(low).alias("address")), "shard-addresses")
     total = rows.agg(F.sum("n_bytes")).first()[0] or 0
     known, depth = -1, min(64, max(0, math.ceil(math.log2(max(total / max_bytes, 1)))) + 3)
@@ -48,7 +51,7 @@ def shard_rows(docs: DataFrame, max_bytes: int = 8 << 20, step: int = 8) -> Data
         leaves = stored(levels.select("cell", "depth", "shard").join(fits, ["depth", "shard"]).groupBy("cell").agg(
             F.min(F.struct("depth", "shard")).alias("leaf")), "shard-directory")
         here = rows.withColumn("cell", _prefix(F.col("address"), depth))
-        done.append(here.join(leaves, "cell").select("doc_id", "n_bytes", F.when(F.col("leaf.depth") == 0, F.lit("")).otherwise(
+        done.append(here.join(leaves, "cell").select("whole.*", "n_bytes", F.when(F.col("leaf.depth") == 0, F.lit("")).otherwise(
             F.lpad(F.bin("leaf.shard"), F.col("leaf.depth"), F.lit("0"))).alias("shard")))
         if depth == 64 or not cells.join(leaves, "cell", "left_anti").limit(1).count():
             break
@@ -60,6 +63,22 @@ def shard_rows(docs: DataFrame, max_bytes: int = 8 << 20, step: int = 8) -> Data
     return shards
 
 
+def write_shards(docs: DataFrame, path: str, max_bytes: int = 8 << 20) -> None:
+    """Writes all rows and columns to the new folder ``path``, with a folder
+    for each shard."""
+    shard_rows(docs, max_bytes).drop("n_bytes").repartition("shard").write.partitionBy("shard").parquet(path)
+
+
+def read_shards(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of written shards.  Bits stay a string, and the only shard of
+    a table that needed no split has none."""
+    kinds = spark.read.parquet(path).drop("shard").schema.add("shard", "string")
+    return spark.read.schema(kinds).parquet(path).withColumn("shard", F.coalesce("shard", F.lit("")))
+
+
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
-    """Shards of up to 8 MB for the whole ``documents`` table."""
-    return shard_rows(spark.read.parquet(f"{root}/documents.parquet"))
+    """Writes the whole ``documents`` table in shards of up to 8 MB; doc_id,
+    n_bytes and shard of each row as they are read back."""
+    path = scratch_path(spark, f"shards-{uuid.uuid4().hex}")
+    write_shards(spark.read.parquet(f"{root}/documents.parquet"), path)
+    return read_shards(spark, path).select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "shard")

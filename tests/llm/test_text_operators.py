@@ -235,6 +235,15 @@ def test_shards_fit(spark, docs, limit):
         assert not any(b.startswith(a) for a, b in zip(names, names[1:]))
 
 
+@pytest.mark.parametrize("kind, limit", [("odd", 3000), ("odd", 10 ** 9), ("real", 500_000)])
+def test_written_shards_hold_whole_rows(spark, docs, tmp_out, kind, limit):
+    sharding.write_shards(docs[kind], f"{tmp_out}/shards", limit)
+    back = sharding.read_shards(spark, f"{tmp_out}/shards")
+    assert sorted(map(repr, back.select(docs[kind].columns).collect())) == sorted(map(repr, docs[kind].collect()))
+    names = {r.shard for r in back.select("shard").distinct().collect()}
+    assert names == {""} if limit == 10 ** 9 else len(names) > 1 and all(set(x) <= {"0", "1"} for x in names)
+
+
 def test_pieces_of_one_place_are_no_copies():
     pieces = np.array([(5, 1, 1, 0), (5, 1, 1, 0), (5, 2, 1, 0), (6, 1, 1, 9)], copies.PIECE)
     assert copies.later(pieces).tolist() == [False, False, True, False]
