@@ -6,10 +6,14 @@ neighbouring words says so and reaches over the two words that begin the next
 one, so equal passages fall into equal chunks wherever they stand.  The distinct
 chunks with their frequencies are the dictionary; phrases are counted inside it,
 weighted, and belong to the chunk in which they begin before the shared words.
+Most phrases are rare.  So hashes are counted first, and only phrases that may be
+frequent are then counted by their words.
 """
 
 from __future__ import annotations
 
+import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -20,19 +24,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from partsflow.llm.copies import objects
-from partsflow.llm.words import span_hashes, utf8, word_bounds
+from partsflow.llm.words import mixed, span_hashes, utf8, word_bounds
 from partsflow.session import stored
 
 OVERLAP = 2
 # Capitals A to Z become small, tabs blanks, and all marks that end a piece line breaks.
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz \n\n\n\n\n\n\n\n\n")
-_HELD = 400_000  # entries that a task counts before it hands them on
+_BLANKS = re.compile(b" +")
+_CELL_BITS = 27
+_HELD = 4_000_000  # hashes that a task gathers before it hands them on
 
 
-def chunks_of(text: str | None, every: int = 16) -> list[tuple[bytes, bool]]:
+def chunks_of(text: str | None, every: int = 24) -> list[tuple[bytes, bool]]:
     """The chunks of a text, about ``every`` words long, and whether each is
     the last one, which shares no words with a next one."""
-    raw = utf8(text).translate(_PLAIN)
+    raw = _BLANKS.sub(b" ", utf8(text).translate(_PLAIN))
     data = np.frombuffer(raw, np.uint8)
     starts, ends = word_bounds(data)
     if not len(starts):
@@ -43,65 +49,110 @@ def chunks_of(text: str | None, every: int = 16) -> list[tuple[bytes, bool]]:
     return [(raw[a:b], i == len(cuts)) for i, (a, b) in enumerate(zip(begin, end))]
 
 
-def phrases_of(chunk: bytes, last: bool) -> Iterator[bytes]:
-    """For each word that the chunk owns: the word, and the phrase of up to
-    three words that begins there, if it has two at least."""
-    shared = 0 if last else OVERLAP
-    for piece in reversed(chunk.split(b"\n")):
-        words = piece.split()
-        own = max(len(words) - shared, 0)
-        shared -= len(words) - own
-        yield from words[:own]
-        for i in range(min(own, len(words) - 1)):
-            yield b" ".join(words[i:i + 3])
-
-
 def dictionary(docs: DataFrame) -> DataFrame:
     """(lang, chunk, last, n): how often each distinct chunk occurs."""
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             held = Counter((lang, *chunk) for lang, text in zip(batch["lang"], batch["text"]) for chunk in chunks_of(text))
-            yield pd.DataFrame({"lang": [k[0] for k in held], "chunk": objects([k[1] for k in held]), "last": [k[2] for k in held],
-                                "n": list(held.values())}).astype({"last": bool, "n": "int64"})
+            yield pd.DataFrame({"lang": objects([k[0] for k in held]), "chunk": objects([k[1] for k in held]),
+                                "last": np.array([k[2] for k in held], bool), "n": np.array(list(held.values()), np.int64)})
 
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     parsed = rows.mapInPandas(parse, "lang string, chunk binary, last boolean, n long")
     return parsed.groupBy("lang", "chunk", "last").agg(F.sum("n").alias("n"))
 
 
+class Phrases:
+    """All phrases of one to three words that the chunks of a batch own:
+    ``start`` and ``end`` in ``raw``, the ``chunk`` they are from and a hash of
+    language and words."""
+
+    def __init__(self, batch: pd.DataFrame):
+        self.raw = b"\n".join(batch["chunk"])
+        data = np.frombuffer(self.raw, np.uint8)
+        size = batch["chunk"].str.len().to_numpy(np.int64)
+        starts, ends = word_bounds(data)
+        chunk = np.searchsorted(np.cumsum(size + 1), starts, "right")
+        left = np.cumsum(np.bincount(chunk, minlength=len(batch)))[chunk] - np.arange(len(starts))  # words to the chunk's end
+        own = batch["last"].to_numpy(bool)[chunk] | (left > OVERLAP)
+        piece = np.cumsum(data == 10)[starts]
+        spans = []
+        for words in (1, 2, 3):
+            first = np.flatnonzero(own[:len(own) - words + 1] & (piece[:len(piece) - words + 1] == piece[words - 1:]))
+            spans.append((starts[first], ends[first + words - 1], chunk[first]))
+        self.words = np.bincount(spans[0][2], minlength=len(batch))
+        self.start, self.end, self.chunk = map(np.concatenate, zip(*spans))
+        lang = np.array([zlib.crc32(utf8(x)) for x in batch["lang"]], np.uint64)
+        self.hash = mixed(span_hashes(data, self.start, self.end) ^ lang[self.chunk])
+
+
+def may_be_frequent(chunks: DataFrame, min_count: int) -> np.ndarray:
+    """For each cell of hashes, by their first bits, whether a phrase in it may
+    occur ``min_count`` times.
+
+    Tasks count by hash, eight bytes a phrase, and hand on counts up to 255 in a
+    hash's last byte.  The answer has a fixed size, so every task can hold it;
+    where it says yes too often, that costs time but changes no result.
+    """
+    total = chunks.agg(F.sum(F.length("chunk"))).first()[0] or 0
+    bits = min(max(int(total >> 20).bit_length(), 4), _CELL_BITS - 3)
+    low = np.uint64(255)
+
+    def summed(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        entries = np.sort(entries)
+        first = np.flatnonzero(np.append(True, (entries[1:] | low) != (entries[:-1] | low))[:len(entries)])
+        return entries[first] & ~low, np.add.reduceat((entries & low).astype(np.int64), first) if len(first) else np.zeros(0, np.int64)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[np.ndarray] = []
+
+        def handed_on() -> pd.DataFrame:
+            keys, n = summed(np.concatenate([np.zeros(0, np.uint64), *held]))
+            held.clear()
+            at, begin = np.unique(keys >> np.uint64(64 - bits), return_index=True)
+            packed = keys | np.minimum(n, 255).astype(np.uint64)
+            return pd.DataFrame({"bucket": at.astype(np.int64), "entries": objects([x.tobytes() for x in np.split(packed, begin[1:])][:len(at)])})
+
+        for batch in batches:
+            found = Phrases(batch)
+            held.append(found.hash & ~low | np.minimum(batch["n"].to_numpy(np.int64), 255).astype(np.uint64)[found.chunk])
+            if sum(map(len, held)) > _HELD:
+                yield handed_on()
+        yield handed_on()
+
+    def settle(bucket: pd.DataFrame) -> pd.DataFrame:
+        keys, n = summed(np.frombuffer(b"".join(bucket["entries"]), np.uint64))
+        cells = np.zeros(1 << _CELL_BITS - bits, bool)
+        cells[(keys[n >= min(min_count, 255)] << np.uint64(bits) >> np.uint64(64 - _CELL_BITS + bits)).astype(np.int64)] = True
+        return pd.DataFrame({"bucket": bucket["bucket"][:1], "cells": [np.packbits(cells).tobytes()]})
+
+    parts = chunks.mapInPandas(count, "bucket long, entries binary").groupBy("bucket").applyInPandas(settle, "bucket long, cells binary")
+    out = np.zeros((1 << bits, 1 << _CELL_BITS - bits - 3), np.uint8)
+    for bucket, cells in parts.collect():  # 16 MB in all
+        out[bucket] = np.frombuffer(cells, np.uint8)
+    return out.ravel()
+
+
 def frequent_phrases(chunks: DataFrame, min_count: int) -> DataFrame:
     """(lang, phrase, a): all phrases of one to three words that occur
     ``min_count`` times, and the empty phrase with the number of all words."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: dict[str, Counter] = {}
-
-        def handed_on() -> Iterator[pd.DataFrame]:
-            while held:
-                lang, own = held.popitem()
-                yield pd.DataFrame({"lang": lang, "phrase": objects(list(own)), "n": list(own.values())})
+    cells = may_be_frequent(chunks, min_count)
 
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for lang, chunk, last, n in zip(batch["lang"], batch["chunk"], batch["last"], batch["n"].tolist()):
-                own = held.setdefault(lang, Counter())
-                for phrase in phrases_of(chunk, last):
-                    own[phrase] += n
-                    if b" " not in phrase:
-                        own[b""] += n
-            if sum(map(len, held.values())) > _HELD:
-                yield from handed_on()
-        yield from handed_on()
-
-    phrase = F.col("phrase").cast("string")
-    begun = chunks.mapInPandas(count, "lang string, phrase binary, n long").select(
-        "lang", F.substring_index(phrase, " ", 2).alias("head"), phrase.alias("phrase"), "n")
-    # Phrases with the same first two words meet in one place, so these two are counted there as well.
-    counts = begun.repartition("lang", "head").groupBy("lang", "head", "phrase").agg(F.sum("n").alias("a"))
-    same_head = Window.partitionBy("lang", "head")
-    counted = counts.withColumns({"whole": F.sum("a").over(same_head), "first": F.row_number().over(same_head.orderBy("phrase")) == 1})
-    as_row = lambda phrase, a: F.struct(F.col(phrase).alias("phrase"), F.col(a).alias("a"))
-    return counted.where((F.col("whole") >= min_count) | (F.col("head") == "")).select("lang", F.explode(F.array_compact(F.array(
-        F.when(F.col("first"), as_row("head", "whole")),
-        F.when((F.col("a") >= min_count) & (F.col("phrase") != F.col("head")), as_row("phrase", "a"))))).alias("found")).select("lang", "found.*")
+            found = Phrases(batch)
+            cell = (found.hash >> np.uint64(64 - _CELL_BITS)).astype(np.int64)
+            kept = np.flatnonzero(cells[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8) & 1)
+            lang, times = batch["lang"].tolist(), batch["n"].tolist()
+            held: Counter = Counter()
+            for start, end, chunk in zip(found.start[kept].tolist(), found.end[kept].tolist(), found.chunk[kept].tolist()):
+                held[lang[chunk], found.raw[start:end]] += times[chunk]
+            for chunk, words in enumerate(found.words.tolist()):
+                held[lang[chunk], b""] += times[chunk] * words
+            yield pd.DataFrame({"lang": objects([k[0] for k in held]), "phrase": objects([k[1] for k in held]), "n": np.array(list(held.values()), np.int64)})
+
+    counted = chunks.mapInPandas(count, "lang string, phrase binary, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("a"))
+    return counted.select("lang", F.col("phrase").cast("string").alias("phrase"), "a").where((F.col("a") >= min_count) | (F.col("phrase") == ""))
 
 
 # Exact up to 10**15 occurrences: the products stay within 38 digits.
@@ -121,7 +172,7 @@ def collocations(docs: DataFrame, min_count: int = 10, inside: int = 50, top: in
     time, other columns are ignored and an empty table gives no rows.  Equal
     scores go by count, then by the phrase's bytes.
     """
-    found = stored(frequent_phrases(dictionary(docs), min_count), "frequent-phrases")
+    found = stored(frequent_phrases(stored(dictionary(docs), "phrase-chunks"), min_count), "frequent-phrases")
     words = found.where("phrase = ''").select("lang", F.col("a").alias("n"))
     longer = found.withColumn("size", F.size(F.split("phrase", " "))).where("size > 1")
     part = lambda name, count: found.select("lang", F.col("phrase").alias(name), F.col("a").alias(count))

@@ -3,6 +3,7 @@
 import re
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pytest
 
 from partsflow.llm import phrases
@@ -51,5 +52,9 @@ def test_equal_passages_make_equal_chunks():
 
 @pytest.mark.parametrize("text", [STORY * 9, "a b", "a", "", None, "x. y z! a b c d e f g h i j k l m n o p", ". , ;\n a \t b  c "])
 def test_each_phrase_belongs_to_one_chunk(text):
-    whole = Counter(phrases.phrases_of((text or "").translate({c: c + 32 for c in range(65, 91)}).translate({ord(c): "\n" for c in ".,;:!?"}).encode(), True))
-    assert Counter(p for chunk in phrases.chunks_of(text, every=2) for p in phrases.phrases_of(*chunk)) == whole
+    def owned(every):
+        chunks = phrases.chunks_of(text, every)
+        found = phrases.Phrases(pd.DataFrame({"lang": "en", "chunk": [c for c, _ in chunks], "last": [x for _, x in chunks]}).astype({"chunk": object}))
+        return Counter(found.raw[a:b] for a, b in zip(found.start, found.end))
+
+    assert owned(2) == owned(1 << 40)
