@@ -64,8 +64,14 @@ def apply_user_changes(posts: DataFrame, users: DataFrame) -> DataFrame:
     """Account creations, e-mail changes, activations and deactivations by
     admins, in order.  Per username, a change applies when the account
     exists then: stored, or created by an earlier applied creation."""
+    return account_changes(posts, users, users).drop("at", "made_by")
+
+
+def account_changes(posts: DataFrame, users: DataFrame, actors: DataFrame) -> DataFrame:
+    """The changes of ``apply_user_changes`` to ``users``, posted by ``actors``,
+    and when and by which post a new account was made."""
     cmds = c.with_role(c.of_action(posts, "user_create", "user_email", "user_activate",
-                                   "user_deactivate"), users).filter(c.is_admin()).select(
+                                   "user_deactivate"), actors).filter(c.is_admin()).select(
         "seq", "posted_at", "action", "actor",
         trim_ws(c.field("username")).alias("username"), c.field("role").alias("role"),
         trim_ws(c.field("email")).alias("email"))
@@ -102,7 +108,7 @@ def apply_user_changes(posts: DataFrame, users: DataFrame) -> DataFrame:
         .alias("email"),
         F.coalesce(F.col("_active"), F.when(created, F.lit(True)).otherwise(F.col("_active0")))
         .alias("is_active"),
-        created.alias("created"))
+        created.alias("created"), F.col("_c.posted_at").alias("at"), F.col("_c.seq").alias("made_by"))
 
 
 def _cart_events(posts: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:

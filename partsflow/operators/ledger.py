@@ -50,6 +50,7 @@ def chain_levels(moves: DataFrame, products: DataFrame) -> DataFrame:
     segment's base plus the deltas so far in the segment.  The running
     counts and sums are balanced range-partitioned scans, and segment bases
     and ends are plain aggregates, so a hot product is never one task.
+    Further columns of ``moves`` stay.
     """
     start = products.select(F.col("id").alias("product_id"), F.col("quantity").alias("_open"))
     order = ["posted_at", "seq", "kind", "ref"]
@@ -73,4 +74,5 @@ def chain_levels(moves: DataFrame, products: DataFrame) -> DataFrame:
         .otherwise(F.col("new_quantity") - F.col("_delta"))
     return chained.withColumn("old_quantity", old.cast("int")).select(
         "product_id", "kind", "ref", "posted_at", "seq", "old_quantity", "new_quantity",
-        (F.col("new_quantity") - F.col("old_quantity")).cast("int").alias("change_amount"), "remark")
+        (F.col("new_quantity") - F.col("old_quantity")).cast("int").alias("change_amount"), "remark",
+        *[name for name in moves.columns if name not in LEDGER_ROW])

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsflow.operators import decisions, forms, movements, outbox, refusals
-from partsflow.operators import ledger as ledger_ops
 from partsflow.operators.collaboration import upsert_read_markers
+from partsflow.operators.courses import request_courses
+from partsflow.operators.ledger import LEDGER_ROW, chain_levels
 from partsflow.operators.ranking import with_position
+from partsflow.operators.timeline import Timeline, accepted_movements
 from partsflow.plans import sqltext as s
+from partsflow.session import stored
 from partsflow.sources import read_table
 from partsflow.sources.sinks import write_parquet
 
@@ -295,15 +298,14 @@ WHERE f.action = 'comment' AND EXISTS (SELECT 1 FROM users u WHERE u.username =
 
 def build_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Accepted edits, issues, returns, receipts and removals of the form
-    log merged into one ledger with chained levels per product."""
+    log in one ledger, in the order in which they were posted, with chained
+    levels per product."""
     posts, products, users, requests, ledger = _t(
         spark, root, "form_posts", "products", "users", "request_history", "stock_history")
-    edits = movements.edit_products(posts, products, users)
-    issues = decisions.applied_approvals(posts, products, users, requests).withColumnRenamed("request_id", "id")
-    returns = decisions.return_remaining(posts, products, users, requests)
-    receipts = movements.receive_stock(posts, products, users, ledger)
-    removals = movements.removal_movements(posts, products, users)
-    return ledger_ops.chain_levels(ledger_ops.movement_rows(edits, issues, returns, receipts, removals), products)
+    log = Timeline(posts, products, users, requests)
+    courses = stored(request_courses(log.posts, products, log.users, log.requests), "request-courses")
+    moves = accepted_movements(log.posts, products, log.users, log.requests, ledger, courses)
+    return chain_levels(moves.select(LEDGER_ROW), products)
 
 
 def admin_digests(spark: SparkSession, root: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """Replay of the whole form log into the store's tables.
 
-Each kind of command is applied by its own job against the tables as
-given; the results are then merged into the final state of every table.
-Where two kinds touch the same request, the earlier decision (approval or
-rejection) wins; new rows get ids above each table's largest id.
+Commands of all kinds take effect in the order in which they were posted: an
+approval finds the stock that earlier edits, receipts, returns and removals left,
+and a form may name accounts, requests and jobs that earlier ones made.
 """
 
 from __future__ import annotations
@@ -13,133 +12,94 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partsflow.functions.money import MONEY, money
-from partsflow.functions.times import seconds_text
+from partsflow.functions.money import MONEY, money, times_rate
+from partsflow.functions.times import epoch_seconds, seconds_text
+from partsflow.operators import commands as c
 from partsflow.operators import decisions, forms, movements
-from partsflow.operators import ledger as ledger_ops
 from partsflow.operators.collaboration import thread_views, upsert_read_markers
+from partsflow.operators.courses import request_courses
+from partsflow.operators.ledger import chain_levels
+from partsflow.operators.timeline import Timeline, accepted_movements, active_logins, after_creation, value_then
 from partsflow.operators.workforce import ingest_locations
-from partsflow.operators.writeback import with_new_ids
+from partsflow.operators.writeback import appended, in_layout_of, updated, with_new_ids
+from partsflow.session import stored
 from partsflow.sources import read_tables
 from partsflow.sources.sinks import write_parquet
 
 
+def _request_lines(log: Timeline, products: DataFrame, moves: DataFrame, courses: DataFrame) -> DataFrame:
+    """Request lines with their decision, use and bill after the log."""
+    actor = log.posts.select("seq", "actor")
+    approved = moves.where("kind = 'issue'").select(F.col("ref").alias("id"), F.col("batch").alias("approval"), "posted_at", "seq").join(actor, "seq").select(
+        "id", "approval", F.struct(F.lit("approved").alias("status"), "posted_at", "actor", F.lit(None).cast("string").alias("comment")).alias("_d"))
+    rejected = decisions.first_rejections(log.posts, log.users, log.requests).withColumnRenamed("request_id", "id").join(approved, "id", "left_anti").select(
+        "id", F.lit(None).cast("bigint").alias("approval"), F.struct(F.lit("rejected").alias("status"), "posted_at", "actor", "comment").alias("_d"))
+    last = courses.where("step = 'last'").select(F.col("request_id").alias("id"), F.coalesce("approval", F.lit(-1)).alias("approval"), F.struct(
+        "used", "remaining", "usage_remark", "usage_location", "last_returned", "billed").alias("_l"))
+    prices = products.select(F.col("id").alias("product_id"), money("price").alias("_price"))
+    rows = log.requests.join(approved.unionByName(rejected), "id", "left").withColumn("approval", F.coalesce("approval", F.lit(-1))).join(
+        last, ["id", "approval"], "left").join(prices, "product_id", "left")
+    issued, returned = F.col("_d.status") == "approved", F.col("_l.billed").isNotNull()
+    before_tax = (F.col("_price") * F.when(returned, F.col("_l.billed")).otherwise(F.col("quantity"))).cast(MONEY)
+    bill = lambda name, at_return, at_issue: F.when(returned, at_return).when(issued, at_issue).otherwise(money(name)).cast("float")
+    decided = lambda name, value: F.when(F.col("_d").isNotNull(), value).otherwise(F.col(name))
+    new = {
+        "status": decided("status", F.col("_d.status")), "decision_at": decided("decision_at", seconds_text("_d.posted_at")),
+        "decided_by": decided("decided_by", F.col("_d.actor")), "comment": F.coalesce("_d.comment", "comment"),
+        "used": F.coalesce("_l.used", "used"), "remaining": F.coalesce("_l.remaining", "remaining"),
+        "gst_exclusive": bill("gst_exclusive", before_tax, before_tax),
+        "total_inclusive": bill("total_inclusive", times_rate(before_tax, decisions.RETURN_TAX), times_rate(before_tax, decisions.ISSUE_TAX)),
+        "usage_remark": F.coalesce("_l.usage_remark", "usage_remark"), "usage_location": F.coalesce("_l.usage_location", "usage_location"),
+        "return_comment": F.when(returned, F.format_string("Returned %d item(s) to stock for request id #%d", "_l.last_returned", "id")).otherwise(F.col("return_comment")),
+    }
+    return in_layout_of(log.requests, rows.withColumns(new))
+
+
 def replay_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The final state of every table after the form log."""
     t = read_tables(spark, root)
-    posts, products, users, requests = t["form_posts"], t["products"], t["users"], t["request_history"]
-
-    # Accounts: changed rows replaced, created rows appended.
-    changes = forms.apply_user_changes(posts, users)
-    kept_users = users.join(changes.select("username"), "username", "left_anti").select(*users.columns)
-    updated = users.select("id", "username").join(changes.filter(~F.col("created")), "username") \
-        .select(*users.columns)
-    created = with_new_ids(changes.filter("created").drop("created"), users, [F.asc("username")])
-    users_out = reduce(DataFrame.unionByName, [kept_users, updated, created.select(*users.columns)])
-
-    # Movements and the stock they leave.
-    edits = movements.edit_products(posts, products, users)
-    approvals = decisions.applied_approvals(posts, products, users, requests)
-    rejections = decisions.reject_requests(posts, users, requests)
-    returns = decisions.return_remaining(posts, products, users, requests)
-    receipts = movements.receive_stock(posts, products, users, t["stock_history"])
-    removals = movements.removal_movements(posts, products, users)
-    moves = ledger_ops.chain_levels(ledger_ops.movement_rows(
-        edits, approvals.withColumnRenamed("request_id", "id"), returns, receipts, removals), products)
-    last_level = moves.groupBy("product_id").agg(
-        F.max_by("new_quantity", F.struct("posted_at", "seq", "kind")).alias("_level"))
-    last_edit = edits.groupBy("product_id").agg(
-        F.max_by(F.struct("name", "type"), F.struct("posted_at", "seq")).alias("_e"))
-    products_out = products.join(last_level, products["id"] == last_level["product_id"], "left").drop("product_id") \
-        .join(last_edit, products["id"] == last_edit["product_id"], "left").select(
-            "id", F.coalesce("_e.name", "name").alias("name"), F.coalesce("_e.type", "type").alias("type"),
-            F.coalesce("_level", "quantity").cast("int").alias("quantity"), "price", "reorder_level")
-    names = products_out.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
-    new_ledger = with_new_ids(moves.join(names, "product_id", "left"), t["stock_history"],
-                               [F.asc("posted_at"), F.asc("seq"), F.asc("kind"), F.asc("product_id")])
-    ledger_out = t["stock_history"].unionByName(new_ledger.select(
-        "id", "product_id", "product_name", F.lit(None).cast("string").alias("changed_by"), "old_quantity",
-        "new_quantity", "change_amount", seconds_text("posted_at").alias("changed_at"),
-        F.when(F.col("kind") == "receipt", F.col("remark")).alias("invoice_filename"),
-        F.lit(None).cast("string").alias("invoice_path"),
-        F.when(F.col("kind") != "receipt", F.col("remark")).alias("remark"),
-        F.when(F.col("kind") == "receipt", F.col("ref")).alias("purchase_id"),
-        F.lit(None).cast("string").alias("quality")))
-
-    # Request lines: first decision wins, then usage splits and returns.
-    approved = approvals.select(F.col("request_id").alias("id"), F.col("posted_at").alias("_at"),
-                                F.lit("approved").alias("_status"), F.col("actor").alias("_by"),
-                                F.lit(None).cast("string").alias("_comment"))
-    rejected = rejections.select("id", F.to_timestamp("decision_at").cast("timestamp_ntz").alias("_at"),
-                                 F.lit("rejected").alias("_status"), F.col("decided_by").alias("_by"),
-                                 F.col("comment").alias("_comment"))
-    first = approved.unionByName(rejected).groupBy("id").agg(
-        F.min_by(F.struct("_status", "_by", "_comment", "_at"), F.col("_at")).alias("_d"))
-    usage = decisions.record_usage(posts, requests).select(
-        "id", F.col("used").alias("_u_used"), F.col("remaining").alias("_u_rem"), "usage_remark", "usage_location")
-    back = returns.select("id", F.col("gst_exclusive").alias("_r_gst"), F.col("total_inclusive").alias("_r_tot"),
-                          F.col("return_comment").alias("_r_comment"))
-    prices = products.select(F.col("id").alias("product_id"), money("price").alias("_price"))
-    r = requests.join(first, "id", "left").join(usage.withColumnRenamed("usage_remark", "_u_remark")
-                                                .withColumnRenamed("usage_location", "_u_loc"), "id", "left") \
-        .join(back, "id", "left").join(prices, "product_id", "left")
-    newly = F.col("status") == "pending"
-    is_approved = newly & (F.col("_d._status") == "approved")
-    gst_new = (F.col("_price") * F.col("quantity")).cast(MONEY)
-    requests_out = r.select(
-        "id", "username", "product_id", "product_name", "quantity", "reason", "sub_reason", "drone_number",
-        F.when(newly & F.col("_d").isNotNull(), F.col("_d._status")).otherwise(F.col("status")).alias("status"),
-        "requested_at",
-        F.when(newly & F.col("_d").isNotNull(), seconds_text("_d._at")).otherwise(F.col("decision_at"))
-        .alias("decision_at"),
-        F.when(newly & F.col("_d").isNotNull(), F.col("_d._by")).otherwise(F.col("decided_by")).alias("decided_by"),
-        F.when(is_approved, F.col("quantity")).when(F.col("_r_gst").isNotNull(), F.col("used"))
-        .otherwise(F.coalesce("_u_used", "used")).alias("used"),
-        F.when(is_approved | F.col("_r_gst").isNotNull(), F.lit(0)).otherwise(F.coalesce("_u_rem", "remaining"))
-        .alias("remaining"),
-        F.when(is_approved, gst_new).when(F.col("_r_gst").isNotNull(), F.col("_r_gst"))
-        .otherwise(money("gst_exclusive")).cast("float").alias("gst_exclusive"),
-        F.when(is_approved, F.round(gst_new * F.lit(1.05).cast("decimal(4,2)"), 2))
-        .when(F.col("_r_tot").isNotNull(), F.col("_r_tot"))
-        .otherwise(money("total_inclusive")).cast("float").alias("total_inclusive"),
-        F.when(newly & (F.col("_d._status") == "rejected"), F.col("_d._comment")).otherwise(F.col("comment"))
-        .alias("comment"),
-        F.coalesce("_u_remark", "usage_remark").alias("usage_remark"),
-        F.coalesce("_u_loc", "usage_location").alias("usage_location"),
-        F.coalesce("_r_comment", "return_comment").alias("return_comment"),
-        "submission_id", "display_ref")
-    carts = forms.cart_to_requests(posts, users, products, requests)
-    requests_out = requests_out.unionByName(carts.select(
-        "id", "username", "product_id", "product_name", "quantity", "reason", "sub_reason", "drone_number",
-        "status", "requested_at", F.lit(None).cast("string").alias("decision_at"),
-        F.lit(None).cast("string").alias("decided_by"), F.lit(0).alias("used"), F.lit(0).alias("remaining"),
-        F.lit(0.0).cast("float").alias("gst_exclusive"), F.lit(0.0).cast("float").alias("total_inclusive"),
-        *[F.lit(None).cast("string").alias(c) for c in ("comment", "usage_remark", "usage_location",
-                                                         "return_comment", "submission_id", "display_ref")]))
-
-    # Jobs, comments, markers, attendance, photos and positions.
-    jobs = t["job_assignment"]
-    done = forms.complete_jobs(posts, jobs, users).select("id", F.lit(True).alias("_done"))
-    jobs_kept = jobs.join(done, "id", "left").withColumn(
-        "status", F.when(F.col("_done"), F.lit("completed")).otherwise(F.col("status"))).drop("_done")
-    new_jobs = with_new_ids(forms.create_jobs(posts, users), jobs, [F.asc("seq")])
-    jobs_out = jobs_kept.unionByName(new_jobs.select(*jobs.columns))
-    comments = t["request_comments"]
-    new_comments = with_new_ids(forms.append_comments(posts, users, requests), comments, [F.asc("seq")])
-    comments_out = comments.unionByName(new_comments.select(*comments.columns))
-    markers_out = upsert_read_markers(t["discussion_read"], thread_views(posts, requests))
-    logins = forms.record_logins(posts, users)
-    attendance_out = forms.daily_attendance(t["user_attendance"], logins)
-    photos_out = t["user_login_snapshots"].unionByName(logins.join(posts.select("seq", "posted_at"), "seq").select(
-        "user_id", "snapshot_key", F.col("posted_at").alias("captured_at")))
-    locations_out = ingest_locations(t["location_pings"]).unionByName(
-        logins.join(posts.select("seq", "posted_at"), "seq").select(
-            "username", "latitude", "longitude", F.col("posted_at").alias("logged_at")))
+    products, users, jobs = t["products"], t["users"], t["job_assignment"]
+    log = Timeline(t["form_posts"], products, users, t["request_history"])
+    posts = log.posts
+    actor = posts.select("seq", F.col("actor").alias("changed_by"))
+
+    courses = stored(request_courses(posts, products, log.users, log.requests), "request-courses")
+    moves = stored(accepted_movements(posts, products, log.users, log.requests, t["stock_history"], courses), "accepted-movements")
+    edits = movements.edit_products(posts, products, log.users).select("product_id", "posted_at", "seq", "name", "type")
+    levels = stored(chain_levels(moves, products), "chained-levels")
+    last_level = levels.groupBy("product_id").agg(F.max_by("new_quantity", F.struct("posted_at", "seq")).alias("quantity"))
+    last_name = edits.groupBy("product_id").agg(F.max_by(F.struct("name", "type"), F.struct("posted_at", "seq")).alias("_e")).select("product_id", "_e.*")
+    products_out = updated(updated(products, last_level.withColumnRenamed("product_id", "id")), last_name.withColumnRenamed("product_id", "id"))
+    stored_names = products.select(F.col("id").alias("product_id"), F.col("name").alias("_name"))
+    # An edit is logged under the name that it gives, so it counts from its own post on.
+    named = value_then(levels, edits.select("product_id", "posted_at", "seq", "name"), "product_id", ["name"]).join(stored_names, "product_id").join(actor, "seq").withColumns({
+        "product_name": F.coalesce("name", "_name"), "changed_at": seconds_text("posted_at"),
+        "invoice_path": F.format_string("invoices/%d_%s", epoch_seconds("posted_at"), "invoice_filename")})
+
+    new_jobs = forms.create_jobs(after_creation(posts, c.field("assigned_to"), log.names_made()), log.users)
+    numbered = stored(with_new_ids(new_jobs.join(posts.select("seq", "posted_at"), "seq"), jobs, [F.asc("posted_at"), F.asc("seq")]), "new-jobs")
+    all_jobs = jobs.unionByName(in_layout_of(jobs, numbered))
+    made = numbered.select(F.col("id").alias("key"), F.col("posted_at").alias("at"), F.col("seq").alias("made_by"))
+    done = forms.complete_jobs(after_creation(posts, c.request_ref("job_id"), made), all_jobs, log.users).select("id", "status")
+
+    comments = forms.append_comments(posts, log.users, log.requests)
+    files = forms.cart_attachments(log.lines, posts)
+    logins = forms.record_logins(active_logins(posts, users, log.created), log.users.withColumn("is_active", F.lit(True))).join(
+        posts.select("seq", "posted_at"), "seq")
+    photos, places = t["user_login_snapshots"], ingest_locations(t["location_pings"])
+    changes = log.changes.where("not created").select("username", "role", "email", "is_active")
     return {
-        "products": products_out, "users": users_out, "request_history": requests_out,
-        "stock_history": ledger_out, "job_assignment": jobs_out, "request_comments": comments_out,
-        "discussion_read": markers_out, "user_attendance": attendance_out,
-        "user_login_snapshots": photos_out, "user_locations": locations_out,
+        "products": products_out,
+        "users": updated(users, changes, "username").unionByName(log.created.select(users.columns)),
+        "request_history": _request_lines(log, products, moves, courses),
+        "stock_history": appended(t["stock_history"], named, [F.asc("posted_at"), F.asc("seq"), F.asc("product_id")]),
+        "job_assignment": updated(all_jobs, done),
+        "request_comments": appended(t["request_comments"], comments, [F.asc("commented_at"), F.asc("seq")]),
+        "attachments": appended(t["attachments"], files, [F.asc("uploaded_at"), F.asc("request_id"), F.asc("_pos")]),
+        "discussion_read": upsert_read_markers(t["discussion_read"], thread_views(posts, log.requests)),
+        "user_attendance": forms.daily_attendance(t["user_attendance"], logins),
+        "user_login_snapshots": photos.unionByName(in_layout_of(photos, logins.withColumnRenamed("posted_at", "captured_at"))),
+        "user_locations": places.unionByName(in_layout_of(places, logins.withColumnRenamed("posted_at", "logged_at"))),
     }
 
 
