@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from partsflow.session import scratch_path, stored
 
@@ -21,25 +22,34 @@ def _prefix(address: Column, depth: Column | int) -> Column:
     return F.when(depth == 0, F.lit(0)).otherwise(F.call_function("shiftrightunsigned", address, (64 - depth).cast("int")))
 
 
+def _address(columns: list[str]) -> Column:
+    """64 bits: 32 from the id, 16 from the whole row, and 16 from its place in
+    the table, which part only equal rows."""
+    id_bits = F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
+    row_bits = F.xxhash64(*[F.col(f"`{c}`") for c in columns]).bitwiseAND(F.lit(0xFFFF))
+    place_bits = F.xxhash64(F.monotonically_increasing_id()).bitwiseAND(F.lit(0xFFFF))
+    return F.shiftleft(id_bits, 32).bitwiseOR(F.shiftleft(row_bits, 16)).bitwiseOR(place_bits)
+
+
 def shard_rows(docs: DataFrame, max_bytes: int = 8 << 20, step: int = 8) -> DataFrame:
     """Every row with ``n_bytes`` of its text and ``shard``, a string of bits.
 
     No shard exceeds ``max_bytes``, but for a single text that does so alone.
-    32 bits come from the id, so a repeated id stays together while it fits;
-    32 more come from the row's place and part even equal rows.  A null id is
-    one key, a null text has no bytes.  ``step`` is the number of bits that
-    are looked at together; it doesn't change the result.  Columns named
-    ``n_bytes`` or ``shard`` are replaced.
+    A repeated id stays together while it fits; beyond that its rows are parted,
+    even equal ones.  A null id is one key, a null text has no bytes.  ``step``
+    is the number of bits that are looked at together; it doesn't change the
+    result.  Columns named ``n_bytes`` or ``shard`` are replaced.
+
+    Only addresses and sizes are stored and split.  The rows themselves are read
+    once more at the end and look up their shard in the directory.
     """
-    number = F.monotonically_increasing_id()
-    low = F.xxhash64(number).bitwiseAND(F.lit(0xFFFFFFFF))
-    high = F.shiftleft(F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 32)
     columns = [c for c in docs.columns if c.lower() not in ("n_bytes", "shard")]
-    rows = stored(docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("whole"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-                              high.bitwiseOR(low).alias("address")), "shard-addresses")
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("whole"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                        _address([c for c in columns if not isinstance(docs.schema[c].dataType, MapType)]).alias("address"))
+    rows = stored(whole.select("n_bytes", "address"), "shard-addresses")
     total = rows.agg(F.sum("n_bytes")).first()[0] or 0
     known, depth = -1, min(64, max(0, math.ceil(math.log2(max(total / max_bytes, 1)))) + 3)
-    done = []
+    shard = F.lit(None).cast("string")
     while True:
         # Bytes of every bucket between the depths that are known to be too full and this one.
         cells = rows.groupBy(_prefix(F.col("address"), depth).alias("cell")).agg(F.sum("n_bytes").alias("n_bytes"), F.count("*").alias("n"))
@@ -48,25 +58,24 @@ def shard_rows(docs: DataFrame, max_bytes: int = 8 << 20, step: int = 8) -> Data
             "shard", F.when(F.col("depth") == 0, F.lit(0)).otherwise(F.call_function("shiftrightunsigned", F.col("cell"), (depth - F.col("depth")).cast("int"))))
         fits = levels.groupBy("depth", "shard").agg(F.sum("n_bytes").alias("n_bytes"), F.sum("n").alias("n")).where(
             (F.col("n_bytes") <= max_bytes) | (F.col("n") == 1) | (F.col("depth") == 64)).select("depth", "shard")
-        leaves = stored(levels.select("cell", "depth", "shard").join(fits, ["depth", "shard"]).groupBy("cell").agg(
-            F.min(F.struct("depth", "shard")).alias("leaf")), "shard-directory")
-        here = rows.withColumn("cell", _prefix(F.col("address"), depth))
-        done.append(here.join(leaves, "cell").select("whole.*", "n_bytes", F.when(F.col("leaf.depth") == 0, F.lit("")).otherwise(
-            F.lpad(F.bin("leaf.shard"), F.col("leaf.depth"), F.lit("0"))).alias("shard")))
-        if depth == 64 or not cells.join(leaves, "cell", "left_anti").limit(1).count():
-            break
-        rows = stored(here.join(leaves, "cell", "left_anti").drop("cell"), "shard-open")
+        leaves = levels.select("cell", "depth", "shard").join(fits, ["depth", "shard"]).groupBy("cell").agg(F.min(F.struct("depth", "shard")).alias("leaf"))
+        found = stored(leaves.select(F.col("cell").alias(f"cell{depth}"), F.when(F.col("leaf.depth") == 0, F.lit("")).otherwise(
+            F.lpad(F.bin("leaf.shard"), F.col("leaf.depth"), F.lit("0"))).alias(f"shard{depth}")), "shard-directory")
+        whole = whole.withColumn(f"cell{depth}", _prefix(F.col("address"), depth)).join(found, f"cell{depth}", "left")
+        shard = F.coalesce(shard, F.col(f"shard{depth}"))
+        here = rows.withColumn(f"cell{depth}", _prefix(F.col("address"), depth)).join(found, f"cell{depth}", "left_anti")
+        if depth == 64 or not here.limit(1).count():
+            return whole.select("whole.*", "n_bytes", shard.alias("shard"))
+        rows = stored(here.select("n_bytes", "address"), "shard-open")
         known, depth = depth, min(64, depth + step)
-    shards = done[0]
-    for more in done[1:]:
-        shards = shards.unionByName(more)
-    return shards
 
 
-def write_shards(docs: DataFrame, path: str, max_bytes: int = 8 << 20) -> None:
+def write_shards(docs: DataFrame, path: str, max_bytes: int = 8 << 20, task_bytes: int = 128 << 20) -> None:
     """Writes all rows and columns to the new folder ``path``, with a folder
-    for each shard."""
-    shard_rows(docs, max_bytes).drop("n_bytes").repartition("shard").write.partitionBy("shard").parquet(path)
+    for each shard.  A task writes about ``task_bytes`` of text."""
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = max(total // task_bytes + 1, 2 * docs.sparkSession.sparkContext.defaultParallelism)
+    shard_rows(docs, max_bytes).drop("n_bytes").repartition(int(tasks), "shard").write.partitionBy("shard").parquet(path)
 
 
 def read_shards(spark: SparkSession, path: str) -> DataFrame:

@@ -233,6 +233,8 @@ def test_shards_fit(spark, docs, limit):
         assert len(got) == rows.count()
         assert all(sum(x) <= limit or len(x) == 1 for x in sizes.values())
         assert not any(b.startswith(a) for a, b in zip(names, names[1:]))
+        # Only what was too full was split.
+        assert all(sum(n for other, own in sizes.items() if other.startswith(name[:-1]) for n in own) > limit for name in names if name)
 
 
 @pytest.mark.parametrize("kind, limit", [("odd", 3000), ("odd", 10 ** 9), ("real", 500_000)])
