@@ -12,13 +12,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partsflow.functions.money import MONEY, money, times_rate
 from partsflow.functions.times import epoch_seconds, seconds_text
 from partsflow.operators import commands as c
-from partsflow.operators import decisions, forms, movements
+from partsflow.operators import forms, movements
 from partsflow.operators.collaboration import thread_views, upsert_read_markers
 from partsflow.operators.courses import request_courses
 from partsflow.operators.ledger import chain_levels
+from partsflow.operators.outcome import lines_after, products_after
 from partsflow.operators.timeline import Timeline, accepted_movements, active_logins, after_creation, value_then
 from partsflow.operators.workforce import ingest_locations
 from partsflow.operators.writeback import appended, in_layout_of, updated, with_new_ids
@@ -27,34 +27,6 @@ from partsflow.sources import read_tables
 from partsflow.sources.sinks import write_parquet
 
 
-def _request_lines(log: Timeline, products: DataFrame, moves: DataFrame, courses: DataFrame) -> DataFrame:
-    """Request lines with their decision, use and bill after the log."""
-    actor = log.posts.select("seq", "actor")
-    approved = moves.where("kind = 'issue'").select(F.col("ref").alias("id"), F.col("batch").alias("approval"), "posted_at", "seq").join(actor, "seq").select(
-        "id", "approval", F.struct(F.lit("approved").alias("status"), "posted_at", "actor", F.lit(None).cast("string").alias("comment")).alias("_d"))
-    rejected = decisions.first_rejections(log.posts, log.users, log.requests).withColumnRenamed("request_id", "id").join(approved, "id", "left_anti").select(
-        "id", F.lit(None).cast("bigint").alias("approval"), F.struct(F.lit("rejected").alias("status"), "posted_at", "actor", "comment").alias("_d"))
-    last = courses.where("step = 'last'").select(F.col("request_id").alias("id"), F.coalesce("approval", F.lit(-1)).alias("approval"), F.struct(
-        "used", "remaining", "usage_remark", "usage_location", "last_returned", "billed").alias("_l"))
-    prices = products.select(F.col("id").alias("product_id"), money("price").alias("_price"))
-    rows = log.requests.join(approved.unionByName(rejected), "id", "left").withColumn("approval", F.coalesce("approval", F.lit(-1))).join(
-        last, ["id", "approval"], "left").join(prices, "product_id", "left")
-    issued, returned = F.col("_d.status") == "approved", F.col("_l.billed").isNotNull()
-    before_tax = (F.col("_price") * F.when(returned, F.col("_l.billed")).otherwise(F.col("quantity"))).cast(MONEY)
-    bill = lambda name, at_return, at_issue: F.when(returned, at_return).when(issued, at_issue).otherwise(money(name)).cast("float")
-    decided = lambda name, value: F.when(F.col("_d").isNotNull(), value).otherwise(F.col(name))
-    new = {
-        "status": decided("status", F.col("_d.status")), "decision_at": decided("decision_at", seconds_text("_d.posted_at")),
-        "decided_by": decided("decided_by", F.col("_d.actor")), "comment": F.coalesce("_d.comment", "comment"),
-        "used": F.coalesce("_l.used", "used"), "remaining": F.coalesce("_l.remaining", "remaining"),
-        "gst_exclusive": bill("gst_exclusive", before_tax, before_tax),
-        "total_inclusive": bill("total_inclusive", times_rate(before_tax, decisions.RETURN_TAX), times_rate(before_tax, decisions.ISSUE_TAX)),
-        "usage_remark": F.coalesce("_l.usage_remark", "usage_remark"), "usage_location": F.coalesce("_l.usage_location", "usage_location"),
-        "return_comment": F.when(returned, F.format_string("Returned %d item(s) to stock for request id #%d", "_l.last_returned", "id")).otherwise(F.col("return_comment")),
-    }
-    return in_layout_of(log.requests, rows.withColumns(new))
-
-
 def replay_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The final state of every table after the form log."""
     t = read_tables(spark, root)
@@ -67,9 +39,6 @@ def replay_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     moves = stored(accepted_movements(posts, products, log.users, log.requests, t["stock_history"], courses), "accepted-movements")
     edits = movements.edit_products(posts, products, log.users).select("product_id", "posted_at", "seq", "name", "type")
     levels = stored(chain_levels(moves, products), "chained-levels")
-    last_level = levels.groupBy("product_id").agg(F.max_by("new_quantity", F.struct("posted_at", "seq")).alias("quantity"))
-    last_name = edits.groupBy("product_id").agg(F.max_by(F.struct("name", "type"), F.struct("posted_at", "seq")).alias("_e")).select("product_id", "_e.*")
-    products_out = updated(updated(products, last_level.withColumnRenamed("product_id", "id")), last_name.withColumnRenamed("product_id", "id"))
     stored_names = products.select(F.col("id").alias("product_id"), F.col("name").alias("_name"))
     # An edit is logged under the name that it gives, so it counts from its own post on.
     named = value_then(levels, edits.select("product_id", "posted_at", "seq", "name"), "product_id", ["name"]).join(stored_names, "product_id").join(actor, "seq").withColumns({
@@ -89,9 +58,9 @@ def replay_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     photos, places = t["user_login_snapshots"], ingest_locations(t["location_pings"])
     changes = log.changes.where("not created").select("username", "role", "email", "is_active")
     return {
-        "products": products_out,
+        "products": products_after(products, levels, edits),
         "users": updated(users, changes, "username").unionByName(log.created.select(users.columns)),
-        "request_history": _request_lines(log, products, moves, courses),
+        "request_history": lines_after(log, products, moves, courses),
         "stock_history": appended(t["stock_history"], named, [F.asc("posted_at"), F.asc("seq"), F.asc("product_id")]),
         "job_assignment": updated(all_jobs, done),
         "request_comments": appended(t["request_comments"], comments, [F.asc("commented_at"), F.asc("seq")]),

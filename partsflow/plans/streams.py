@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from partsflow.plans import commands
 from partsflow.plans import sqltext as s
 from partsflow.session import scratch_path
-from partsflow.sources import read_table
-from partsflow.streaming import feeds
+from partsflow.sources import read_table, read_tables
+from partsflow.streaming import feeds, queue
 
 
 def _work(spark: SparkSession, work: str | None, name: str) -> str:
@@ -45,12 +45,12 @@ def stream_attendance(spark: SparkSession, root: str, *, work: str | None = None
 
 
 def stream_pending_queue(spark: SparkSession, root: str, *, work: str | None = None) -> DataFrame:
-    """The pending queue after the decisions of the form-log stream."""
+    """The pending queue after the form-log stream: submissions have entered
+    and decisions left."""
+    tables = read_tables(spark, root, ["products", "users", "request_history"])
     w = _work(spark, work, "pending-queue")
-    requests = read_table(spark, root, "request_history")
-    feeds.start_pending_queue(spark, root, read_table(spark, root, "products"),
-                              read_table(spark, root, "users"), requests, f"{w}/sink", f"{w}/ckpt")
-    return feeds.pending_queue_table(spark, requests, f"{w}/sink")
+    queue.start_pending_queue(spark, root, *tables.values(), f"{w}/state", f"{w}/ckpt")
+    return queue.pending_queue_table(tables["request_history"], f"{w}/state")
 
 
 STREAM_LOW_STOCK_SQL = """

@@ -16,14 +16,11 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from partsflow.functions.geo import with_coordinates
-from partsflow.operators.commands import request_ref, with_role
 from partsflow.operators.forms import record_logins
 from partsflow.operators.stock import low_stock_alerts
 from partsflow.operators.workforce import ingest_locations, ping_rejections
@@ -39,7 +36,8 @@ def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger:
     return reader.parquet(folder)
 
 
-def _run(query_builder, checkpoint: str, available_now: bool = True):
+def run_feed(query_builder, checkpoint: str, available_now: bool = True):
+    """Start a feed; with ``available_now`` it ends once all present files are read."""
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     q = writer.start()
@@ -77,7 +75,7 @@ def start_low_stock_alerts(spark: SparkSession, source: str, products: DataFrame
     level (stream-static join with the catalog), appended to ``sink``."""
     movements = table_stream(spark, source, "stock_history")
     alerts = low_stock_alerts(movements, products)
-    return _run(alerts.writeStream.format("parquet").outputMode("append").option("path", sink),
+    return run_feed(alerts.writeStream.format("parquet").outputMode("append").option("path", sink),
                 checkpoint, available_now)
 
 
@@ -98,7 +96,7 @@ def start_ping_counts(spark: SparkSession, source: str, sink: str, checkpoint: s
     def counts(batch: DataFrame) -> DataFrame:
         return batch.groupBy("username", F.date_trunc("hour", "logged_at").cast("timestamp_ntz").alias("hour")) \
             .agg(F.count_if("accepted").alias("pings"), F.count_if(~F.col("accepted")).alias("rejected"))
-    return _run(pings.writeStream.foreachBatch(_partial_writer(sink, counts)),
+    return run_feed(pings.writeStream.foreachBatch(_partial_writer(sink, counts)),
                 checkpoint, available_now)
 
 
@@ -118,7 +116,7 @@ def start_attendance(spark: SparkSession, source: str, users: DataFrame, sink: s
     (user, day) rows per micro-batch."""
     posts = table_stream(spark, source, "form_posts", files_per_trigger)
     days = record_logins(posts, users).select("user_id", "att_date")
-    return _run(days.writeStream.foreachBatch(_partial_writer(sink, DataFrame.distinct)),
+    return run_feed(days.writeStream.foreachBatch(_partial_writer(sink, DataFrame.distinct)),
                 checkpoint, available_now)
 
 
@@ -126,72 +124,6 @@ def attendance_table(spark: SparkSession, sink: str) -> DataFrame:
     return _read_parts(spark, sink, "user_id BIGINT, att_date DATE").distinct()
 
 
-# -- the admin's pending queue -----------------------------------------------
-
-QUEUE_STATE = "stock BIGINT, decided ARRAY<BIGINT>"
-QUEUE_OUT = ("request_id BIGINT, product_id BIGINT, seq BIGINT, action STRING, decided_by STRING, "
-             "decided_at TIMESTAMP_NTZ, stock_after BIGINT")
-
-
-def start_pending_queue(spark: SparkSession, source: str, products: DataFrame, users: DataFrame,
-                        requests: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
-    """Keep the admin's pending queue current as decisions stream in.
-
-    State is kept per product: its running stock and the requests already
-    decided.  Within each micro-batch a product's approve and reject posts
-    apply in (posted_at, seq) order: a rejection takes a still-pending
-    request off the queue; an approval does so only when the running stock
-    covers it (otherwise the line stays pending and may be approved later).
-    Posts arriving in a later micro-batch apply after the earlier ones.
-    """
-    # Defined here so that it ships with the job by value.
-    def _decide(key, batches, state):
-        if state.exists:
-            stock, decided = state.get
-            decided = set(decided)
-        else:
-            stock, decided = None, set()
-        out = []
-        for pdf in batches:
-            if stock is None and len(pdf):
-                stock = int(pdf["start_stock"].iloc[0])
-            for row in pdf.sort_values(["posted_at", "seq"]).itertuples(index=False):
-                if row.request_id in decided:
-                    continue
-                if row.action == "approve":
-                    if row.quantity > stock:
-                        continue
-                    stock -= int(row.quantity)
-                decided.add(row.request_id)
-                out.append((row.request_id, key[0], row.seq, row.action, row.actor, row.posted_at, stock))
-        if stock is not None:
-            state.update((stock, sorted(int(d) for d in decided)))
-        if out:
-            yield pd.DataFrame(out, columns=["request_id", "product_id", "seq", "action", "decided_by",
-                                             "decided_at", "stock_after"])
-
-    posts = table_stream(spark, source, "form_posts")
-    pending = requests.filter(F.col("status") == "pending").select(
-        F.col("id").alias("request_id"), "product_id", "quantity")
-    opening = products.select(F.col("id").alias("product_id"), F.col("quantity").alias("start_stock"))
-    decisions = with_role(posts.filter(F.col("action").isin("approve", "reject")), users) \
-        .filter(F.col("actor_role") == "admin").select(
-            request_ref().alias("request_id"), "seq", "action", "actor", "posted_at") \
-        .join(pending, "request_id").join(opening, "product_id")
-    leaving = decisions.groupBy("product_id").applyInPandasWithState(
-        _decide, QUEUE_OUT, QUEUE_STATE, "append", GroupStateTimeout.NoTimeout)
-    return _run(leaving.writeStream.format("parquet").outputMode("append").option("path", sink),
-                checkpoint, available_now)
-
-
-def pending_queue_table(spark: SparkSession, requests: DataFrame, sink: str) -> DataFrame:
-    """Pending lines not yet decided by the stream, newest first."""
-    left = _read_parts(spark, sink, QUEUE_OUT).select("request_id")
-    pending = requests.filter(F.col("status") == "pending")
-    return pending.join(left, pending["id"] == left["request_id"], "left_anti").select(
-        "id", "username", "product_id", "product_name", "quantity", "requested_at")
-
-
 # -- position ingest ----------------------------------------------------------
 
 def start_location_ingest(spark: SparkSession, source: str, locations: str, quarantine: str,
@@ -211,7 +143,7 @@ def start_location_ingest(spark: SparkSession, source: str, locations: str, quar
                 os.path.join(quarantine, f"batch_id={batch_id}"))
         finally:
             batch.unpersist()
-    return _run(pings.writeStream.foreachBatch(write), checkpoint, available_now)
+    return run_feed(pings.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def location_table(spark: SparkSession, locations: str) -> DataFrame:

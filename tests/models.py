@@ -173,31 +173,3 @@ def carts(root: str):
                                                line["drone_number"])
                  for actor, cart in open_carts.items() for i, line in enumerate(cart, 1)}
     return submitted, remaining, max_req
-
-
-def pending_queue(root: str):
-    """Pending request ids left after applying approvals (stock permitting)
-    and rejections by admins in order."""
-    accounts, products, posts, _ = load(root)
-    con = duck_views(root)
-    try:
-        pending = dict((r[0], (r[1], r[2])) for r in con.execute(
-            "SELECT id, product_id, quantity FROM request_history WHERE status = 'pending'").fetchall())
-    finally:
-        con.close()
-    stock = {pid: q for pid, (_, q) in products.items()}
-    decided = set()
-    for seq, _, actor, action, form, _ in posts:
-        if action not in ("approve", "reject") or accounts.get(actor, {}).get("role") != "admin":
-            continue
-        text = strip(form["request_id"])
-        rid = int(text) if text and re.fullmatch(r"[0-9]+", text) else None
-        if rid not in pending or rid in decided or pending[rid][0] not in stock:
-            continue
-        pid, qty = pending[rid]
-        if action == "approve":
-            if qty > stock[pid]:
-                continue
-            stock[pid] -= qty
-        decided.add(rid)
-    return set(pending) - decided

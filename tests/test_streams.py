@@ -71,13 +71,6 @@ def test_attendance_stream_equals_batch(spark, root_small):
     assert spark_rows(got) == spark_rows(want)
 
 
-def test_pending_queue_equals_sequential_replay(spark, root_small):
-    from partsflow.plans.streams import stream_pending_queue
-    from tests import models
-    got = {r.id for r in stream_pending_queue(spark, root_small).collect()}
-    assert got == models.pending_queue(root_small)
-
-
 def test_location_ingest_stream_equals_batch(spark, root_small):
     pings = read_table(spark, root_small, "location_pings")
     src = tempfile.mkdtemp(prefix="ingest-src-")

@@ -1,7 +1,10 @@
 """Mixed commands in time order against a walk through the log one post at a time."""
 
 import datetime as dt
+import glob
+import os
 import random
+import shutil
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -11,9 +14,10 @@ from pyspark.sql.types import StructType
 from partsflow.operators.courses import request_courses
 from partsflow.operators.ledger import LEDGER_ROW, chain_levels
 from partsflow.operators.timeline import Timeline, accepted_movements
-from partsflow.plans import commands, replay
+from partsflow.plans import commands, replay, streams
 from partsflow.sources import read_tables
 from partsflow.sources.tables import TABLE_SCHEMAS
+from partsflow.streaming import queue
 from tests.models import ALLOWED_REQUEST_FILES, FormView, extension, parse_int, strip
 
 TEXT = "%Y-%m-%d %H:%M:%S"
@@ -85,7 +89,7 @@ def walk(t):
                 carts[actor] = [x for x in carts[actor] if x[0] != product]
             else:
                 for product, n in carts.pop(actor, []) if action == "cart_submit" else []:
-                    lines[next_id] = {"id": next_id, "username": actor, "product_id": product, "product_name": products[product]["name"], "quantity": n, "status": "pending",
+                    lines[next_id] = {"id": next_id, "username": actor, "product_id": product, "product_name": products[product]["name"], "quantity": n, "status": "pending", "requested_at": at.strftime(TEXT),
                                       "used": 0, "remaining": 0, "decided_by": None, "decision_at": None, "comment": None, "total_inclusive": 0.0}
                     next_id += 1
                 carts.pop(actor, None)
@@ -117,7 +121,7 @@ def walk(t):
     return sorted(ledger), products, lines
 
 
-COLUMNS = ["id", "username", "product_id", "product_name", "quantity", "status", "used", "remaining", "decided_by", "decision_at", "comment"]
+COLUMNS = ["id", "requested_at", "username", "product_id", "product_name", "quantity", "status", "used", "remaining", "decided_by", "decision_at", "comment"]
 ROW = ["product_id", "kind", "ref", "posted_at", "seq", "old_quantity", "new_quantity", "change_amount"]
 
 
@@ -134,7 +138,6 @@ def test_whole_log(spark, request, which):
     root = request.getfixturevalue(which)
     tables = read_tables(spark, root)
     ledger, products, lines = walk({name: plain(tables[name]) for name in ("users", "products", "request_history", "stock_history", "form_posts")})
-    assert ledger_of(commands.build_ledger(spark, root)) == ledger
     assert not any(row[1] in ("issue", "removal") and row[6] < 0 for row in ledger)
     after = replay.replay_tables(spark, root)
     assert {r.id: (r.name, r.type, r.quantity) for r in after["products"].collect()} == {i: (p["name"], p["type"], p["quantity"]) for i, p in products.items()}
@@ -142,12 +145,21 @@ def test_whole_log(spark, request, which):
     assert {r["id"]: [r[c] for c in COLUMNS] for r in got} == {i: [x[c] for c in COLUMNS] for i, x in lines.items()}
     assert all(abs(r["total_inclusive"] - lines[r["id"]]["total_inclusive"]) <= 1e-6 * r["total_inclusive"] + 0.006 for r in got)
     new = after["stock_history"].join(tables["stock_history"], "id", "left_anti")
-    assert new.count() == len(ledger) and not new.where("changed_by is null or product_name is null").count()
+    assert sorted((r.product_id, r.old_quantity, r.new_quantity, r.change_amount, r.changed_at) for r in new.collect()) == sorted(
+        (product, old, level, change, at.strftime(TEXT)) for product, _, _, at, _, old, level, change in ledger)
+    assert not new.where("changed_by is null or product_name is null").count()
     submitted = {p["seq"]: len([f for f in p["files"] or [] if extension(f) in ALLOWED_REQUEST_FILES]) for p in plain(tables["form_posts"]) if p["action"] == "cart_submit"}
     lines_of = commands.cart_to_requests(spark, root).collect()
     assert after["attachments"].count() - tables["attachments"].count() == sum(submitted[r.submit_seq] for r in lines_of)
 
 
+def test_pending_queue_of_the_whole_log(spark, root_small):
+    tables = read_tables(spark, root_small)
+    _, _, lines = walk({name: plain(tables[name]) for name in ("users", "products", "request_history", "stock_history", "form_posts")})
+    got = {r.id for r in streams.stream_pending_queue(spark, root_small).collect()}
+    assert got == {i for i, x in lines.items() if x["status"] == "pending"}
+
+
 def made_up_log(seed):
     """A short contested log, made up for the test: few products with little
     stock, lines approved again after a refusal, parts that come back, and
@@ -181,19 +193,48 @@ def made_up_log(seed):
             "request_history": requests, "stock_history": [], "form_posts": posts}
 
 
-@pytest.mark.parametrize("seed", [1, 3])
-def test_contested_stock(spark, seed):
-    rows = made_up_log(seed)
-
+def as_tables(spark, rows):
     def filled(field, row):
         kind = field.dataType
         return {x.name: (row.get(field.name) or {}).get(x.name) for x in kind} if kind.typeName() == "struct" else row.get(field.name)
 
     kinds = {name: StructType.fromDDL(TABLE_SCHEMAS[name]) for name in rows}
-    t = {name: spark.createDataFrame([tuple(filled(f, row) for f in kinds[name]) for row in own], kinds[name]) for name, own in rows.items()}
+    return {name: spark.createDataFrame([tuple(filled(f, row) for f in kinds[name]) for row in own], kinds[name]) for name, own in rows.items()}
+
+
+@pytest.mark.parametrize("seed", [1, 3])
+def test_contested_stock(spark, seed):
+    t = as_tables(spark, made_up_log(seed))
     log = Timeline(t["form_posts"], t["products"], t["users"], t["request_history"])
     courses = request_courses(log.posts, t["products"], log.users, log.requests)
     moves = accepted_movements(log.posts, t["products"], log.users, log.requests, t["stock_history"], courses)
     ledger, _, _ = walk({name: plain(df) for name, df in t.items()})
     assert {row[1] for row in ledger} == {"edit", "issue", "return", "receipt", "removal"}
     assert ledger_of(chain_levels(moves.select(LEDGER_ROW), t["products"])) == ledger
+
+
+def test_pending_queue_over_files_and_a_restart(spark, tmp_out):
+    """One file, a stop, and another one; a decision comes a file before the line that it is on."""
+    rows = made_up_log(5)
+    posts = rows["form_posts"]
+    for p in posts:
+        p["posted_at"] = dt.datetime(2025, 1, 1) + dt.timedelta(minutes=p["seq"])
+    t = as_tables(spark, rows)
+    _, _, lines = walk({name: plain(df) for name, df in t.items()})
+    new = [i for i, x in lines.items() if i > 24 and x["status"] == "pending"]
+    submitted = next(p["seq"] for p in posts if p["posted_at"].strftime(TEXT) == lines[new[0]]["requested_at"])
+    early = posts[-1] | {"seq": 999, "posted_at": dt.datetime(2025, 1, 1) + dt.timedelta(minutes=submitted, seconds=30), "actor": "ada", "action": "reject",
+                         "form": {"request_id": str(new[0])}}
+    cut = submitted // 6 * 6
+    t = as_tables(spark, rows | {"form_posts": posts + [early]})
+    _, _, lines = walk({name: plain(df) for name, df in t.items()})
+    assert lines[new[0]]["status"] == "rejected"
+    parts = [f"seq < {cut} or seq = 999", f"seq >= {cut} and seq <> 999"]
+    for number, part in enumerate(parts):
+        folder = f"{tmp_out}/written-{number}"
+        t["form_posts"].where(part).coalesce(1).write.parquet(folder)
+        os.makedirs(f"{tmp_out}/posts", exist_ok=True)
+        shutil.copy(glob.glob(f"{folder}/*.parquet")[0], f"{tmp_out}/posts/form_posts-{number}.parquet")
+        queue.start_pending_queue(spark, f"{tmp_out}/posts", t["products"], t["users"], t["request_history"], f"{tmp_out}/state", f"{tmp_out}/ckpt")
+    got = {r.id: (r.username, r.product_id, r.product_name, r.quantity) for r in queue.pending_queue_table(t["request_history"], f"{tmp_out}/state").collect()}
+    assert got == {i: (x["username"], x["product_id"], x["product_name"], x["quantity"]) for i, x in lines.items() if x["status"] == "pending"}
