@@ -12,6 +12,7 @@ from partsflow.operators.courses import request_courses
 from partsflow.operators.ledger import LEDGER_ROW, chain_levels
 from partsflow.operators.ranking import with_position
 from partsflow.operators.timeline import Timeline, accepted_movements
+from partsflow.operators.writeback import in_layout_of
 from partsflow.plans import sqltext as s
 from partsflow.session import stored
 from partsflow.sources import read_table
@@ -325,12 +326,16 @@ def refused_commands(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_cart_to_requests(spark: SparkSession, root: str, out: str) -> None:
-    """Write the new request lines, one attachment row per (line, accepted
-    file) and the refused cart adds."""
+    """Write the request lines with the new ones, one attachment row per (new
+    line, accepted file), a mail to the admins for each submission and the
+    refused cart adds."""
     posts, users, products, requests = _t(spark, root, "form_posts", "users", "products", "request_history")
     lines = forms.cart_to_requests(posts, users, products, requests).persist()
     try:
         write_parquet(lines, f"{out}/request_lines")
+        new = lines.withColumns({name: F.lit(0) for name in ("used", "remaining", "gst_exclusive", "total_inclusive")})
+        write_parquet(requests.unionByName(in_layout_of(requests, new)), f"{out}/request_history")
+        write_parquet(outbox.submission_digests(lines, users), f"{out}/notices")
         write_parquet(forms.cart_attachments(lines, posts).drop("_pos"), f"{out}/attachments")
         write_parquet(forms.cart_refusals(posts, users, products), f"{out}/refused_adds")
     finally:

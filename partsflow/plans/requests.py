@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsflow.operators import listings as ops
+from partsflow.operators.ranking import with_position
 from partsflow.plans import sqltext as s
 from partsflow.sources import read_table
 from partsflow.sources.sinks import write_csv, write_jsonl, write_parquet
@@ -131,16 +132,29 @@ FROM request_history WHERE status = 'pending'
 
 
 # Column labels of the request export, in display order.
+EXPORT_NAMES = {"product_name": "product", "quantity": "qty", "drone_number": "drone_no", "decided_by": "admin", "username": "requested_by"}
 EXPORT_LABELS = [("id", "ID"), ("product_name", "Product"), ("quantity", "Qty"), ("reason", "Reason"),
                  ("sub_reason", "Sub Reason"), ("drone_number", "Drone No."), ("status", "Status"),
                  ("requested_at", "Requested At"), ("decision_at", "Decision At"), ("decided_by", "Admin"),
                  ("username", "Requested By"), ("used", "Used"), ("remaining", "Remaining")]
 
 
-def write_request_export(spark: SparkSession, root: str, out: str, *, q: str = "") -> None:
-    """Every request line matching the search, selected by name under its
-    display label, newest first, as CSV."""
+def export_requests(spark: SparkSession, root: str, *, q: str = "") -> DataFrame:
+    """Every request line matching the search, newest first, without remarks
+    and costs."""
     rows = read_table(spark, root, "request_history")
-    ids = ops.search_requests(rows, q)
-    chosen = rows.join(ids, "id", "left_semi").orderBy(*ops.newest_first())
-    write_csv(chosen.select(*[F.col(c).alias(label) for c, label in EXPORT_LABELS]), out)
+    ranked = with_position(rows.join(ops.search_requests(rows, q), "id", "left_semi"), ops.newest_first())
+    return ranked.select("rank", *[F.col(c).alias(EXPORT_NAMES.get(c, c)) for c, _ in EXPORT_LABELS])
+
+
+def write_request_export(spark: SparkSession, root: str, out: str, *, q: str = "") -> None:
+    """The exported lines under their display labels, as CSV."""
+    write_csv(export_requests(spark, root, q=q).orderBy("rank").select(
+        *[F.col(EXPORT_NAMES.get(c, c)).alias(label) for c, label in EXPORT_LABELS]), out)
+
+
+EXPORT_REQUESTS_SQL = f"""
+SELECT row_number() OVER ({_NEWEST}) AS rank, id, product_name AS product, quantity AS qty, reason, sub_reason,
+       drone_number AS drone_no, status, requested_at, decision_at, decided_by AS admin, username AS requested_by, used, remaining
+FROM request_history
+"""

@@ -124,6 +124,38 @@ def attendance_table(spark: SparkSession, sink: str) -> DataFrame:
     return _read_parts(spark, sink, "user_id BIGINT, att_date DATE").distinct()
 
 
+# -- activity sessions --------------------------------------------------------
+
+SESSION_OUT = "username STRING, start TIMESTAMP_NTZ, end TIMESTAMP_NTZ, events BIGINT"
+
+
+def start_activity_sessions(spark: SparkSession, source: str, sink: str, checkpoint: str, available_now: bool = True,
+                            files_per_trigger: int | None = None, gap_minutes: int = 15, lateness: str = "1 hour"):
+    """Append each user's session of pings and form posts once it is over.
+
+    A session is over when no event that may still join it can arrive: events
+    come up to ``lateness`` behind the newest one.  Those later than that are left
+    out and counted by ``late_events``.
+    """
+    pings = table_stream(spark, source, "location_pings", files_per_trigger).select("username", F.col("logged_at").alias("ts"))
+    posts = table_stream(spark, source, "form_posts", files_per_trigger).select(F.col("actor").alias("username"), F.col("posted_at").alias("ts"))
+    # A gap of exactly that many minutes still belongs to the session.
+    session = F.session_window("ts", f"{gap_minutes} minutes 1 microsecond")
+    ended = pings.unionByName(posts).withWatermark("ts", lateness).groupBy("username", session).agg(
+        F.min("ts").alias("start"), F.max("ts").alias("end"), F.count("*").alias("events")).select("username", "start", "end", "events")
+    return run_feed(ended.writeStream.format("parquet").outputMode("append").option("path", sink), checkpoint, available_now)
+
+
+def activity_session_table(spark: SparkSession, sink: str) -> DataFrame:
+    return _read_parts(spark, sink, SESSION_OUT)
+
+
+def late_events(query) -> int:
+    """How many rows a feed's recent batches left out as too late.  Rows of one
+    session that come late together count once."""
+    return sum(state["numRowsDroppedByWatermark"] for batch in query.recentProgress for state in batch["stateOperators"])
+
+
 # -- position ingest ----------------------------------------------------------
 
 def start_location_ingest(spark: SparkSession, source: str, locations: str, quarantine: str,

@@ -81,3 +81,22 @@ def test_location_ingest_stream_equals_batch(spark, root_small):
     assert spark_rows(got) == spark_rows(ingest_locations(spark, root_small))
     rejected = spark.read.parquet(f"{work}/bad").count()
     assert rejected + got.count() == pings.count()
+
+
+def test_session_stream_equals_batch_and_counts_late_events(spark, root_small):
+    src, work = tempfile.mkdtemp(prefix="sessions-src-"), tempfile.mkdtemp(prefix="sessions-work-")
+    pings = read_table(spark, root_small, "location_pings").where("logged_at >= '2024-12-20'")
+    posts = read_table(spark, root_small, "form_posts")
+    _split(pings, src, "location_pings", "logged_at", [("2024-12-20", "2024-12-26"), ("2024-12-26", "2030-01-01")])
+    # Made-up posts long after all others end every open session; another one comes far too late.
+    last = spark.createDataFrame([("nobody", dt.datetime(2026, 1, 1))], "actor STRING, posted_at TIMESTAMP_NTZ")
+    late = last.select("actor", F.lit("2024-12-21 03:00:00").cast("timestamp_ntz").alias("posted_at"))
+    filled = lambda rows: posts.limit(0).unionByName(rows, allowMissingColumns=True).select(posts.columns)
+    _split(posts, src, "form_posts", "posted_at", [("1900-01-01", "2030-01-01")])
+    run = lambda: feeds.start_activity_sessions(spark, src, f"{work}/sink", f"{work}/ckpt", lateness="10 days")
+    assert feeds.late_events(run()) == 0
+    for number, rows in ((8, last), (9, late)):
+        _split(filled(rows), src, f"form_posts-{number}", "posted_at", [("1900-01-01", "2030-01-01")])
+        query = run()
+    assert feeds.late_events(query) == 1
+    assert spark_rows(feeds.activity_session_table(spark, f"{work}/sink")) == spark_rows(activity_sessions(pings, posts))
