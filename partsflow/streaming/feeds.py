@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsflow.functions.geo import with_coordinates
+from partsflow.functions.times import wall_clock_instant
 from partsflow.operators.forms import record_logins
 from partsflow.operators.stock import low_stock_alerts
 from partsflow.operators.workforce import ingest_locations, ping_rejections
@@ -139,9 +140,10 @@ def start_activity_sessions(spark: SparkSession, source: str, sink: str, checkpo
     """
     pings = table_stream(spark, source, "location_pings", files_per_trigger).select("username", F.col("logged_at").alias("ts"))
     posts = table_stream(spark, source, "form_posts", files_per_trigger).select(F.col("actor").alias("username"), F.col("posted_at").alias("ts"))
+    events = pings.unionByName(posts).withColumn("instant", wall_clock_instant("ts"))
     # A gap of exactly that many minutes still belongs to the session.
-    session = F.session_window("ts", f"{gap_minutes} minutes 1 microsecond")
-    ended = pings.unionByName(posts).withWatermark("ts", lateness).groupBy("username", session).agg(
+    session = F.session_window("instant", f"{gap_minutes} minutes 1 microsecond")
+    ended = events.withWatermark("instant", lateness).groupBy("username", session).agg(
         F.min("ts").alias("start"), F.max("ts").alias("end"), F.count("*").alias("events")).select("username", "start", "end", "events")
     return run_feed(ended.writeStream.format("parquet").outputMode("append").option("path", sink), checkpoint, available_now)
 
