@@ -21,8 +21,15 @@ from partsflow.operators.conform import typed_requests
 def _approved(requests: DataFrame, since: dt.date | None = None,
               until: dt.date | None = None) -> DataFrame:
     """Approved lines, typed; optional date bounds are first applied to the
-    raw text as pushable supersets, then exactly on the parsed time."""
+    raw text as pushable supersets, then exactly on the parsed time.  Conformed
+    lines are typed already, and the bounds select their month folders."""
     lines = requests.filter(F.col("status") == "approved")
+    if "decision_month" in requests.columns:
+        if since is not None:
+            lines = lines.filter(F.col("decision_month") >= f"{since:%Y-%m}")
+        if until is not None:
+            lines = lines.filter(F.col("decision_month") <= f"{until:%Y-%m}")
+        return lines.withColumnsRenamed({"decision_at": "decision_ts", "gst_exclusive": "gst_money", "total_inclusive": "total_money"})
     if since is not None:
         lines = lines.filter(text_on_or_after("decision_at", since))
     if until is not None:

@@ -16,12 +16,17 @@ AS_OF = dt.date(2024, 12, 31)
 AS_OF_TS = dt.datetime(2024, 12, 31, 23, 59, 59)
 
 
+def _lines(spark: SparkSession, root: str, conformed: str | None) -> DataFrame:
+    """The raw request lines, or those that ``upkeep.write_conformed_tables``
+    wrote to the folder ``conformed``, of which only some months are read."""
+    return spark.read.parquet(f"{conformed}/decided_lines") if conformed else read_table(spark, root, "request_history")
+
+
 def spend_budget_report(spark: SparkSession, root: str, *, as_of: dt.date = AS_OF,
-                        days: int = 30, q: str = "") -> DataFrame:
+                        days: int = 30, q: str = "", conformed: str | None = None) -> DataFrame:
     """Per current product name: units used and issued, and spend before and
     after tax, over the ``days + 1`` decision dates ending on ``as_of``."""
-    return ops.spend_budget(read_table(spark, root, "products"),
-                            read_table(spark, root, "request_history"), as_of, days, q)
+    return ops.spend_budget(read_table(spark, root, "products"), _lines(spark, root, conformed), as_of, days, q)
 
 
 def spend_totals(spark: SparkSession, root: str, *, as_of: dt.date = AS_OF,
@@ -41,9 +46,9 @@ def write_spend_budget(spark: SparkSession, root: str, out: str, **params) -> No
 
 
 def spend_trend(spark: SparkSession, root: str, *, as_of: dt.datetime = AS_OF_TS,
-                days: int = 30, product: str | None = None) -> DataFrame:
+                days: int = 30, product: str | None = None, conformed: str | None = None) -> DataFrame:
     """Daily units used and tax-inclusive spend per stored product name."""
-    return ops.spend_trend(read_table(spark, root, "request_history"), as_of, days, product)
+    return ops.spend_trend(_lines(spark, root, conformed), as_of, days, product)
 
 
 def requester_spend_monthly(spark: SparkSession, root: str) -> DataFrame:

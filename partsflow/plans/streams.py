@@ -53,6 +53,13 @@ def stream_pending_queue(spark: SparkSession, root: str, *, work: str | None = N
     return queue.pending_queue_table(tables["request_history"], f"{w}/state")
 
 
+def stream_activity_sessions(spark: SparkSession, root: str, *, work: str | None = None) -> DataFrame:
+    """Sessions of pings and form posts that are over at the end of the stream."""
+    w = _work(spark, work, "activity-sessions")
+    feeds.start_activity_sessions(spark, root, f"{w}/sink", f"{w}/ckpt")
+    return feeds.activity_session_table(spark, f"{w}/sink")
+
+
 STREAM_LOW_STOCK_SQL = """
 SELECT s.id, s.product_id, s.new_quantity, p.reorder_level
 FROM stock_history s JOIN products p ON p.id = s.product_id

@@ -25,8 +25,9 @@ def conform_raw_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def write_conformed_tables(spark: SparkSession, root: str, out: str) -> None:
     """Typed read of all twelve raw tables; write conformed request lines
-    and ledger rows (partitioned by month of their time) and quarantine the
-    rows whose time text does not parse."""
+    and ledger rows (partitioned by month of their time), the decided lines by
+    month of decision, which spend reports read, and quarantine the rows whose
+    time text does not parse."""
     tables = read_tables(spark, root)
     req = conformed_requests(tables["request_history"]).withColumn(
         "month", F.date_format("requested_at", "yyyy-MM"))
@@ -34,6 +35,8 @@ def write_conformed_tables(spark: SparkSession, root: str, out: str) -> None:
         "month", F.date_format("changed_at", "yyyy-MM"))
     write_parquet(req, f"{out}/request_history", partition_by=["month"])
     write_parquet(led, f"{out}/stock_history", partition_by=["month"])
+    decided = req.where("decision_at is not null").drop("month").withColumn("decision_month", F.date_format("decision_at", "yyyy-MM"))
+    write_parquet(decided.repartition("decision_month", F.pmod("id", F.lit(16))), f"{out}/decided_lines", partition_by=["decision_month"])
     write_parquet(time_quarantine(tables["request_history"], tables["stock_history"]),
                   f"{out}/time_quarantine")
 
