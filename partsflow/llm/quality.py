@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsflow.llm.words import span_hashes, utf8, window_hashes, word_bounds
@@ -100,62 +100,72 @@ def chi_square_quantile(chance: float, degrees: int) -> float:
     return high
 
 
-def _moments(rows: DataFrame, share: float) -> DataFrame:
-    """Per group the mean vector and the inverse covariance, as columns.
+_PAIRS = [(a, b) for i, a in enumerate(STATISTICS) for b in STATISTICS[i:]]
+_MOMENTS = [f"mean_{a}" for a in STATISTICS] + [f"{a}:{b}" for a, b in _PAIRS]
+_KIND = ["lang", "source"]
 
-    ``rows`` are the innermost ``share`` of their group, which spread less than
-    the whole; the covariance is scaled to that of all rows.
+
+def _drawn_together(rows: DataFrame, values: list[Column], usual_rows: int) -> DataFrame:
+    """``values`` (one aggregate for each of ``_MOMENTS``) per language and source.
+
+    Those of a language are drawn to those of all rows and those of a source to
+    its language's, as if it had ``usual_rows`` more rows like them.
     """
-    n = len(STATISTICS)
-    scale = share / chi_square(chi_square_quantile(share, n), n + 2) if share < 1 else 1.0
-    pairs = [(a, b) for i, a in enumerate(STATISTICS) for b in STATISTICS[i:]]
-    sums = rows.groupBy("group").agg(*[F.avg(a).alias(f"mean_{a}") for a in STATISTICS],
-                                     *[F.covar_pop(a, b).alias(f"{a}:{b}") for a, b in pairs])
+    named = [v.alias(name) for v, name in zip(values, _MOMENTS)]
+    wider = rows.agg(*named)
+    for keys in (["lang"], _KIND):
+        own = rows.groupBy(*keys).agg(F.count("*").alias("n"), *named)
+        around = wider.select(*[k for k in keys if k in wider.columns], F.struct(*[F.col(f"`{name}`") for name in _MOMENTS]).alias("wider"))
+        joined = own.join(around, "lang") if keys == _KIND else own.crossJoin(around)  # one row for all
+        weight = F.col("n") / (F.col("n") + usual_rows)
+        wider = joined.select(*keys, *[(weight * F.col(f"`{name}`") + (1 - weight) * F.col("wider")[name]).alias(name) for name in _MOMENTS])
+    return wider
+
+
+def _inverted(moments: DataFrame, share: float) -> DataFrame:
+    """Turns covariances into their inverse.  They are from the innermost
+    ``share`` of the rows, which spread less than all, and are scaled up for it."""
+    size = len(STATISTICS)
+    scale = share / chi_square(chi_square_quantile(share, size), size + 2) if share < 1 else 1.0
 
     def invert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            cov = np.empty((len(batch), len(STATISTICS), len(STATISTICS)))
-            for a, b in pairs:
+            cov = np.empty((len(batch), size, size))
+            for a, b in _PAIRS:
                 i, j = STATISTICS.index(a), STATISTICS.index(b)
                 cov[:, i, j] = cov[:, j, i] = batch[f"{a}:{b}"]
             inverse = np.linalg.inv(scale * cov + np.diag([TOLERANCE[a] ** 2 for a in STATISTICS]))
-            out = batch[["group", *(f"mean_{a}" for a in STATISTICS)]].copy()
-            for a, b in pairs:
-                out[f"{a}:{b}"] = inverse[:, STATISTICS.index(a), STATISTICS.index(b)]
-            yield out
+            for a, b in _PAIRS:
+                batch[f"{a}:{b}"] = inverse[:, STATISTICS.index(a), STATISTICS.index(b)]
+            yield batch
 
-    return sums.mapInPandas(invert, sums.schema)
+    return moments.mapInPandas(invert, moments.schema)
 
 
 def _with_distance(rows: DataFrame, moments: DataFrame) -> DataFrame:
-    """Adds the squared Mahalanobis distance to the centre of the row's group."""
+    """Adds the squared Mahalanobis distance to the centre of the row's kind."""
     away = {a: F.col(a) - F.col(f"mean_{a}") for a in STATISTICS}
-    terms = [away[a] * away[b] * F.col(f"`{a}:{b}`") * (1 if a == b else 2)
-             for i, a in enumerate(STATISTICS) for b in STATISTICS[i:]]
-    return rows.join(moments, "group", "left").withColumn("distance", sum(terms[1:], terms[0])).select(*rows.columns, "distance")
+    terms = [away[a] * away[b] * F.col(f"`{a}:{b}`") * (1 if a == b else 2) for a, b in _PAIRS]
+    return rows.join(moments, _KIND).withColumn("distance", sum(terms[1:], terms[0])).select(*rows.columns, "distance")
 
 
-def distances(rows: DataFrame, share: float = 0.75, steps: int = 3, min_rows: int = 200) -> DataFrame:
+def distances(rows: DataFrame, share: float = 0.75, steps: int = 3, usual_rows: int = 200) -> DataFrame:
     """Adds ``distance`` to rows that have the statistics, lang and source.
 
-    A language and source with under ``min_rows`` rows is judged with its
-    whole language, and such a language with all rows.  Medians and rank
-    cutoffs are approximate (to a thousandth of the rows); all rows count.
+    Each language and source has its own centre and covariance, drawn to those
+    of its language by the weight of ``usual_rows``, so few rows say little and
+    many say nearly all.  Medians and rank cutoffs are approximate (to a
+    thousandth of the rows); all rows count.
     """
-    sizes = rows.groupBy("lang", "source").agg(F.count("*").alias("n"))
-    langs = sizes.groupBy("lang").agg(F.sum("n").alias("n_lang"))
-    groups = sizes.join(langs, "lang").select(
-        "lang", "source", F.when(F.col("n") >= min_rows, F.to_json(F.array("lang", "source")))
-        .when(F.col("n_lang") >= min_rows, F.to_json(F.array("lang"))).otherwise("").alias("group"))
-    rows = stored(rows.join(groups, ["lang", "source"]), "quality-statistics")
-    middle = rows.groupBy("group").agg(*[F.percentile_approx(a, 0.5, 1000).alias(f"mean_{a}") for a in STATISTICS])
-    start = middle.select("*", *[F.lit(TOLERANCE[a] ** -2 if a == b else 0.0).alias(f"{a}:{b}")
-                                 for i, a in enumerate(STATISTICS) for b in STATISTICS[i:]])
-    moments = stored(start, "quality-start")
+    start = [F.percentile_approx(a, 0.5, 1000) for a in STATISTICS] + [F.lit(TOLERANCE[a] ** -2 if a == b else 0.0) for a, b in _PAIRS]
+    moments = stored(_drawn_together(rows, start, usual_rows), "quality-start")
     for _ in range(steps):
         away = _with_distance(rows, moments)
-        cuts = away.groupBy("group").agg(F.percentile_approx("distance", share, 1000).alias("cut"))
-        moments = stored(_moments(away.join(cuts, "group").where("distance <= cut"), share), "quality-moments")
+        # Stored tables have a known size, so Spark sends them to all tasks while they are small.
+        cuts = stored(away.groupBy(*_KIND).agg(F.percentile_approx("distance", share, 1000).alias("cut")), "quality-cuts")
+        inner = away.join(cuts, _KIND).where("distance <= cut")
+        means = [F.avg(a) for a in STATISTICS] + [F.covar_pop(a, b) for a, b in _PAIRS]
+        moments = stored(_inverted(_drawn_together(inner, means, usual_rows), share), "quality-moments")
     return _with_distance(rows, moments)
 
 
@@ -174,7 +184,7 @@ def quality_verdicts(docs: DataFrame, chance: float = 0.9999, share: float = 0.7
         "base_failed", F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words"))
     failed = counted.where("base_failed").withColumn("distance", F.lit(None).cast("double"))
     judged = distances(counted.where("not base_failed"), share)
-    return failed.unionByName(judged.drop("group")).select(
+    return failed.unionByName(judged).select(
         "doc_id", *COUNTS, "base_failed",
         (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff)).alias("kept"), "distance")
 

@@ -47,6 +47,38 @@ def test_quality_keeps_good_texts(docs, spark, root_small):
     assert kept[1] > 0.98 and kept[0] < 0.1
 
 
+def test_quality_distances(spark, docs):
+    """Against the same estimates made with plain arrays."""
+    names, usual, share = quality.STATISTICS, 200, 0.75
+    rows = quality.with_statistics(quality.with_counts(docs["real"])).where("n_words >= 20")
+    got = quality.distances(rows, share).collect()
+    x, kinds = np.array([[r[a] for a in names] for r in got]), np.array([f"{r.lang} {r.source}" for r in got])
+    langs = np.array([r.lang for r in got])
+    rank = lambda values, q: np.sort(values, axis=0)[max(int(np.ceil(q * len(values))) - 1, 0)]
+    floor = np.diag([quality.TOLERANCE[a] ** 2 for a in names])
+
+    def drawn(chosen, of):
+        out, blend = {}, lambda n, own, wider: [n / (n + usual) * a + usual / (n + usual) * b for a, b in zip(own, wider)]
+        for lang in set(langs[chosen]):
+            here = chosen & (langs == lang)
+            wider = blend(here.sum(), of(x[here]), of(x[chosen]))
+            out |= {k: blend((here & (kinds == k)).sum(), of(x[here & (kinds == k)]), wider) for k in set(kinds[here])}
+        return out
+
+    def away(centres):
+        return np.array([(v - centres[k][0]) @ centres[k][1] @ (v - centres[k][0]) for v, k in zip(x, kinds)])
+
+    centres = drawn(np.ones(len(x), bool), lambda v: (rank(v, 0.5), np.linalg.inv(floor)))
+    scale = share / quality.chi_square(quality.chi_square_quantile(share, 4), 6)
+    for _ in range(3):
+        distance = away(centres)
+        cut = {k: rank(distance[kinds == k], share) for k in set(kinds)}
+        inner = distance <= np.array([cut[k] for k in kinds]) * (1 + 1e-12)
+        found = drawn(inner, lambda v: (v.mean(0), np.cov(v.T, bias=True).reshape(4, 4)))
+        centres = {k: (mean, np.linalg.inv(scale * cov + floor)) for k, (mean, cov) in found.items()}
+    assert np.allclose(away(centres), [r.distance for r in got], rtol=1e-6)
+
+
 def test_quality_rejects_a_tenth_of_symbols(spark):
     # Made-up texts: ordinary ones of many lengths, and table debris with a symbol behind every other word.
     rng = random.Random(5)
