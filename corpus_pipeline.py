@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from partsflow.llm.decontaminate import benchmark_leaks
 from partsflow.llm.encode import encoded, read_vocabulary
-from partsflow.llm.keep import first_of_id, with_ids, without_ids
+from partsflow.llm.keep import first_of_id, with_ids, with_keys, without_ids, without_keys
 from partsflow.llm.passages import without_repeated_passages
 from partsflow.llm.quality import quality_verdicts
 from partsflow.llm.simhash import simhash_groups
@@ -23,13 +23,16 @@ from partsflow.session import scratch_path
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules.  Of an id that repeats, all rows
-    stay if one passes."""
-    return with_ids(docs, quality_verdicts(docs).where("kept"))
+    stay if one passes.  Null and empty texts fail."""
+    keyed = with_keys(docs)
+    return without_keys(with_ids(keyed, quality_verdicts(keyed).where("kept")))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    return first_of_id(with_ids(docs, simhash_groups(docs, shingle=4, radius=4).where("doc_id <=> component_id")))
+    """The document with the smallest id of each group of near copies; one
+    without an id only where all are."""
+    keyed = with_keys(docs)
+    return without_keys(first_of_id(with_ids(keyed, simhash_groups(keyed, shingle=4, radius=4).where("doc_id = component_id"))))
 
 
 def first_of_each_passage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +45,8 @@ def first_of_each_passage(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def no_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark question."""
-    return without_ids(docs, benchmark_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    keyed = with_keys(docs)
+    return without_keys(without_ids(keyed, benchmark_leaks(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
