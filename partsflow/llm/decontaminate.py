@@ -6,6 +6,8 @@ document follows an item, the values behind the placeholders must agree: equal
 values in the item stand for equal values in the document, and different ones
 for different ones.  Windows that are mostly placeholders are joined by their
 own words, so questions full of numbers and names are found where copied.
+Words that many items have in common, such as a usual opening, are no leak of
+any of them: each window counts the less the more items hold it.
 """
 
 from __future__ import annotations
@@ -55,11 +57,16 @@ def _windows(rows: DataFrame, size: int, literal: int, *keys: str) -> DataFrame:
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, literal: int = 5,
-                    coverage: float = 0.5, run: int = 13, broadcast_rows: int = 500_000) -> DataFrame:
+                    coverage: float = 0.5, run: int = 13, common: int = 3, broadcast_rows: int = 500_000) -> DataFrame:
     """(doc_id, item_id, start_word, covered) for each document that holds at
     least the share ``coverage`` of an item's windows, or ``run`` of its words
     in a row whatever share they are.
 
+    The share must also be reached when each window counts by one over the
+    number of different items that hold it.  A row of words counts only where
+    one of its place's windows is in under ``common`` items, or in as few as
+    any window of the item, as in questions that differ in their values alone.
+
     Windows with under ``literal`` words that are no placeholders fit too much
     as templates, so they count where their very words are there.  Items
     shorter than a window are looked for whole; items without words match
@@ -68,28 +75,36 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, lite
     broadcast only up to ``broadcast_rows`` rows.
     """
     items = stored(_templates(benchmark.select("item_id", "text").distinct()).drop("text").where("words[0] <> ''")
-                   .withColumn("item", F.xxhash64("item_id", "words")), "benchmark-templates")
+                   .withColumns({"item": F.xxhash64("item_id", "words"), "wording": F.xxhash64("words")}), "benchmark-templates")
     sizes = sorted({r[0] for r in items.select(F.least(F.size("template"), F.lit(window))).distinct().collect()})
     named = with_identity(docs)
     places = None
     for size in sizes:
         own = items.where(f"size(template) >= {size}" if size == window else f"size(template) = {size}")
-        kept = stored(_windows(own, size, literal, "item"), "benchmark-windows")
+        kept = stored(_windows(own, size, literal, "item", "wording"), "benchmark-windows")
         n = kept.count()
-        kept = kept.join(kept.groupBy("item").agg(F.count("*").alias("n_windows"), F.count_if("free").alias("n_free")), "item").withColumnRenamed("at", "item_at")
+        kept = kept.join(kept.groupBy("hash", "free").agg((1 / F.count_distinct("wording")).alias("weight")), ["hash", "free"])
+        whole = kept.groupBy("item").agg(F.count("*").alias("n_windows"), F.count_if("free").alias("n_free"),
+                                         F.sum("weight").alias("all_weight"), F.sum(F.when(F.col("free"), F.col("weight"))).alias("free_weight"),
+                                         F.max("weight").alias("rarest"))
+        kept = kept.join(whole, "item").withColumnRenamed("at", "item_at").withColumn(
+            "rare", (F.col("weight") > 1 / common) | (F.col("weight") == F.col("rarest"))).drop("rarest", "wording")
         found = _windows(_templates(named.select("doc", "text_key", "text")), size, literal, "doc", "text_key").join(
             F.broadcast(kept) if n <= broadcast_rows else kept, ["hash", "free"])
         at = F.when(F.col("free"), F.col("item_at"))
-        found = found.groupBy("doc", "text_key", "item", "n_windows", "n_free", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-            F.count_distinct("item_at").alias("n"), F.count_distinct(at).alias("free"), F.min(at).alias("first"), (F.max(at) + size - 1).alias("last"),
+        found = found.groupBy("doc", "text_key", "item", "n_windows", "n_free", "all_weight", "free_weight", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+            F.count_distinct("item_at").alias("n"), F.avg("weight").alias("weight"), F.avg(F.when(F.col("free"), F.col("weight"))).alias("weight_of_free"), F.bool_or("rare").alias("rare"),
+            F.count_distinct(at).alias("free"), F.min(at).alias("first"), (F.max(at) + size - 1).alias("last"),
             F.min("item_at").alias("begin"), (F.max("item_at") + size - 1).alias("end"))
         places = found if places is None else places.unionByName(found)
     if places is None:
         return named.join(items, F.lit(False)).select("doc_id", "item_id", F.lit(0).alias("start_word"), F.lit(0.0).alias("covered"))
     # Of all windows, or of the free ones alone: those with other names and numbers have only these.
     covered = F.greatest(F.sum("n") / F.first("n_windows"), F.sum("free") / F.nullif(F.first("n_free"), F.lit(0)))
+    own = F.greatest(F.sum(F.col("n") * F.col("weight")) / F.first("all_weight"), F.sum(F.col("free") * F.col("weight_of_free")) / F.first("free_weight"))
     places = stored(places, "benchmark-hits")
-    enough = places.groupBy("doc", "text_key", "item").agg(covered.alias("share"), F.max("n").alias("most")).where(
+    enough = places.groupBy("doc", "text_key", "item").agg(
+        F.least(covered, own).alias("share"), F.max(F.when(F.col("rare"), F.col("n"))).alias("most")).where(
         (F.col("share") >= coverage) | (F.col("most") > run - window))
     places = stored(places.join(enough.drop("share", "most"), ["doc", "text_key", "item"]), "benchmark-places")
 
@@ -106,7 +121,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, lite
         (F.col("run") >= run) | F.expr("first is null or size(bound) = size(array_distinct(bound.a)) and size(bound) = size(array_distinct(bound.b))"))
     return agreed.groupBy("doc_id", "text_key", "item_id", "item").agg(
         F.min(F.least("first", "begin") + F.col("shift") - 1).alias("start_word"),
-        F.least(F.lit(1.0), covered).alias("covered"), F.max("run").alias("run")).where((F.col("covered") >= coverage) | (F.col("run") >= run)).select(
+        F.least(F.lit(1.0), covered).alias("covered"), own.alias("own"), F.max(F.when(F.col("rare"), F.col("run"))).alias("run")).where(
+            (F.least("covered", "own") >= coverage) | (F.col("run") >= run)).select(
         "doc_id", "item_id", "start_word", "covered")
 
 

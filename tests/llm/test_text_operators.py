@@ -233,6 +233,24 @@ def test_benchmark_items_of_numbers_and_parts_of_long_ones(spark):
     assert sorted((r.doc_id, r.item_id, r.start_word) for r in found) == [(1, 1, 1), (2, 2, 1), (3, 3, 1), (4, 4, 2)]
 
 
+def test_openings_that_many_benchmark_items_share(spark):
+    # Made-up questions and documents.
+    opening = "Which of the following statements is most likely to be true about the "
+    ends = ["{} ferry that left its harbour early with nobody awake on deck", "{} lamp whose oil ran out before the second night was over",
+            "{} garden behind our school where beans grew taller than the fence"]
+    items = [(i, opening + ends[i % 3].format(color)) for i, color in enumerate("red blue green white black brown grey pink gold".split())]
+    # All of these differ in their numbers alone, so all of their windows are shared.
+    items += [(20 + i, f"A baker sells {i + 2} loaves in the morning and twice as many after lunch, so how many are sold?") for i in range(5)]
+    texts = [opening + "town we lived in? Nobody could say.", "Quiz: " + items[4][1] + ", surely.",
+             "A baker sells 77 loaves in the morning and twice as many after lunch, so how many are sold?", opening, None]
+    found = decontaminate.benchmark_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                          spark.createDataFrame(items, "item_id long, text string")).collect()
+    got = {(r.doc_id, r.item_id) for r in found}
+    assert (1, 4) in got and {(2, 20 + i) for i in range(5)} <= got
+    assert not any(doc in (0, 3, 4) for doc, _ in got)
+    assert {item % 3 for doc, item in got if doc == 1} == {1}
+
+
 @pytest.mark.parametrize("kind", ["odd", "real", "none"])
 def test_license_places(docs, kind):
     phrases = {t.words: t.label for t in licenses.TEMPLATES if t.base}
