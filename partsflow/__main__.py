@@ -12,10 +12,10 @@ import argparse
 import inspect
 
 from partsflow.plans import (analytics, collaboration, commands, jobs, replay, requests, spend, stock, streams,
-                             upkeep, workforce)
+                             supply, upkeep, workforce)
 from partsflow.session import local_session
 
-MODULES = [spend, analytics, stock, requests, collaboration, jobs, workforce, upkeep, commands, streams, replay]
+MODULES = [spend, analytics, stock, requests, collaboration, jobs, workforce, upkeep, commands, streams, replay, supply]
 
 
 def available_jobs() -> dict:

@@ -107,6 +107,28 @@ def usage_analytics(products: DataFrame, requests: DataFrame, ledger: DataFrame,
     )
 
 
+def daily_changes(ledger: DataFrame) -> DataFrame:
+    """Sum and number of ledger changes per product name and day; rows whose
+    time is not readable belong to no day and are left out."""
+    return typed_ledger(ledger).where("changed_ts is not null").groupBy(
+        F.col("product_name").alias("name"), report_day("changed_ts").alias("day")).agg(
+        F.coalesce(F.sum("change_amount"), F.lit(0)).cast("bigint").alias("change"), F.count(F.lit(1)).alias("movements"))
+
+
+def stock_level_series(products: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stock at the end of each day on which a product moved, reckoned back
+    from today's stock of the lowest-id product of the name.
+
+    ``changes`` are the sums of ``daily_changes``, so each name's window holds
+    one row a day, however many movements there were.
+    """
+    names = products.groupBy("name").agg(F.min_by("quantity", "id").cast("bigint").alias("anchor"))
+    later = Window.partitionBy("name").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    return changes.join(names, "name").select(
+        "name", "day", "change", "movements",
+        (F.col("anchor") - F.coalesce(F.sum("change").over(later), F.lit(0))).cast("bigint").alias("level"))
+
+
 def approval_delay(requests: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of request-to-decision hours
     per product, over decided lines with both times and no negative delay.

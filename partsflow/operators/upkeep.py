@@ -107,39 +107,44 @@ def old_rejections(requests: DataFrame, before: dt.datetime) -> DataFrame:
         & (F.col("decision_ts") < wall_clock(before))).select("id")
 
 
+# Rows that go with a row of another table: the table, its column, and the
+# table whose id the column holds.  Parents come before their children.
+DEPENDENTS = [
+    ("request_comments", "request_id", "request_history"),
+    ("attachments", "request_id", "request_history"),
+    ("discussion_read", "request_id", "request_history"),
+    ("comment_attachments", "comment_id", "request_comments"),
+]
+# What names a removed row where it has no id of its own.
+ROW_KEYS = {
+    "discussion_read": "concat_ws('|', request_id, username)",
+    "comment_attachments": "stored_path",
+}
+
+
 def cascade_delete(tables: dict[str, DataFrame], ids: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Remove requests ``ids`` with their comments, attachments and read
-    markers.  Returns the removed rows as (table_name, row_key) and the four
-    tables without them.  Every step is a semi or anti join on the request
-    id, so nothing is collected."""
-    req = tables["request_history"]
-    # Ids that are not in the table remove nothing, not even rows that refer to them.
-    ids = ids.join(req.select("id"), "id", "left_semi").select(F.col("id").alias("request_id")).distinct()
-    com = tables["request_comments"]
-    att = tables["attachments"]
-    rd = tables["discussion_read"]
-    gone_req = req.join(ids.withColumnRenamed("request_id", "id"), "id", "left_semi")
-    gone_com = com.join(ids, "request_id", "left_semi")
-    gone_att = att.join(ids, "request_id", "left_semi")
-    gone_rd = rd.join(ids, "request_id", "left_semi")
-    removed = reduce(DataFrame.unionByName, [
-        gone_req.select(F.lit("request_history").alias("table_name"),
-                        F.col("id").cast("string").alias("row_key")),
-        gone_com.select(F.lit("request_comments").alias("table_name"),
-                        F.col("id").cast("string").alias("row_key")),
-        gone_att.select(F.lit("attachments").alias("table_name"),
-                        F.col("id").cast("string").alias("row_key")),
-        gone_rd.select(F.lit("discussion_read").alias("table_name"),
-                       F.concat_ws("|", F.col("request_id").cast("string"), "username").alias("row_key")),
-    ]).distinct()
-    kept = {
-        "request_history": req.join(ids.withColumnRenamed("request_id", "id"), "id", "left_anti")
-        .select(*req.columns),
-        "request_comments": com.join(ids, "request_id", "left_anti").select(*com.columns),
-        "attachments": att.join(ids, "request_id", "left_anti").select(*att.columns),
-        "discussion_read": rd.join(ids, "request_id", "left_anti").select(*rd.columns),
-    }
-    return removed, kept
+    """Remove requests ``ids`` with all rows that depend on them, level by level:
+    comments, attachments and read markers, then the comments' files.
+
+    Returns the removed rows as (table_name, row_key) and the given tables
+    without them; those not given are passed over.  Each level is a semi and
+    an anti join on the parent's id, so nothing is collected.  Ids that are
+    not in the table remove nothing, not even rows that refer to them.  A
+    child stays where another row with its parent's id does."""
+    requests = tables["request_history"]
+    removed = {"request_history": requests.join(ids.select("id").distinct(), "id", "left_semi")}
+    kept = {"request_history": requests.join(ids.select("id").distinct(), "id", "left_anti").select(*requests.columns)}
+    for name, column, parent in DEPENDENTS:
+        if name not in tables:
+            continue
+        gone = removed[parent].select("id").distinct()
+        if parent != "request_history":
+            gone = gone.join(kept[parent].select("id"), "id", "left_anti")
+        gone = gone.withColumnRenamed("id", column)
+        removed[name] = tables[name].join(gone, column, "left_semi")
+        kept[name] = tables[name].join(gone, column, "left_anti").select(*tables[name].columns)
+    rows = [df.select(F.lit(name).alias("table_name"), F.expr(ROW_KEYS.get(name, "cast(id as string)")).alias("row_key")) for name, df in removed.items()]
+    return reduce(DataFrame.unionByName, rows).distinct(), kept
 
 
 def expire_snapshots(snapshots: DataFrame, as_of: dt.datetime, days: int = 7) -> tuple[DataFrame, DataFrame]:

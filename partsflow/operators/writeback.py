@@ -49,11 +49,13 @@ def moved_stock(products: DataFrame, moves: DataFrame) -> DataFrame:
 def ledger_rows(moves: DataFrame, products: DataFrame) -> DataFrame:
     """Ledger rows of movements (product_id, change_amount, posted_at, seq and
     any ledger columns) with their levels before and after, chained from the
-    product's stock in (posted_at, seq) order."""
+    product's stock in (posted_at, seq) order.  A change beyond an INT is
+    written as NULL beside its levels."""
     stock = products.select(F.col("id").alias("product_id"), F.col("name").alias("_name"), F.col("quantity").alias("_stock"))
     named = F.col("product_name") if "product_name" in moves.columns else F.col("_name")
     return with_running_sum(moves, ["product_id"], ["posted_at", "seq"], "change_amount", "_moved") \
         .join(stock, "product_id").withColumns({
             "product_name": named, "new_quantity": F.col("_stock") + F.col("_moved"),
             "old_quantity": F.col("_stock") + F.col("_moved") - F.col("change_amount"),
+            "change_amount": F.col("change_amount").try_cast("int"),
             "changed_at": seconds_text("posted_at")}).drop("_name", "_stock", "_moved")

@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from partsflow.operators.analytics import stock_level_series
 from partsflow.plans import commands
 from partsflow.plans import sqltext as s
 from partsflow.session import scratch_path
@@ -30,6 +31,14 @@ def stream_low_stock(spark: SparkSession, root: str, *, work: str | None = None)
     return feeds.low_stock_alert_table(spark, f"{w}/sink")
 
 
+def stream_stock_levels(spark: SparkSession, root: str, *, work: str | None = None) -> DataFrame:
+    """Each product's stock at the end of the days on which it moved.  With a
+    ``work`` folder of its own, a later run reads only new ledger files."""
+    w = _work(spark, work, "stock-levels")
+    feeds.start_daily_changes(spark, root, f"{w}/sink", f"{w}/ckpt")
+    return stock_level_series(read_table(spark, root, "products"), feeds.daily_change_table(spark, f"{w}/sink"))
+
+
 def stream_ping_counts(spark: SparkSession, root: str, *, work: str | None = None) -> DataFrame:
     """Accepted and rejected pings per user and hour from the ping stream."""
     w = _work(spark, work, "ping-counts")

@@ -56,9 +56,11 @@ def cascade_delete(spark: SparkSession, root: str, *, ids: list[int] | None = No
     return removed
 
 
-def _cascade(spark, root, ids, before):
+def _cascade(spark, root, ids, before, comment_files=None):
     tables = read_tables(spark, root, ["request_history", "request_comments", "attachments",
                                        "discussion_read"])
+    if comment_files:
+        tables["comment_attachments"] = spark.read.parquet(comment_files)
     if ids is None:
         chosen = ops.old_rejections(tables["request_history"], before)
     else:
@@ -67,9 +69,11 @@ def _cascade(spark, root, ids, before):
 
 
 def write_cascade_delete(spark: SparkSession, root: str, out: str, *, ids: list[int] | None = None,
-                         before: dt.datetime = dt.datetime(2024, 1, 1)) -> None:
-    """Write the four tables without the removed rows, and the removal list."""
-    removed, kept = _cascade(spark, root, ids, before)
+                         before: dt.datetime = dt.datetime(2024, 1, 1), comment_files: str | None = None) -> None:
+    """Write the tables without the removed rows, and the removal list.
+    ``comment_files`` is the folder of the comments' files that appending
+    comments wrote."""
+    removed, kept = _cascade(spark, root, ids, before, comment_files)
     for name, df in kept.items():
         write_parquet(df, f"{out}/{name}")
     write_parquet(removed, f"{out}/removed")

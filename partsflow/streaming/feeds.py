@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from partsflow.functions.geo import with_coordinates
 from partsflow.functions.times import wall_clock_instant
+from partsflow.operators.analytics import daily_changes
 from partsflow.operators.forms import record_logins
 from partsflow.operators.stock import low_stock_alerts
 from partsflow.operators.workforce import ingest_locations, ping_rejections
@@ -84,6 +85,24 @@ def low_stock_alert_table(spark: SparkSession, sink: str) -> DataFrame:
     return _read_parts(spark, sink, "id BIGINT, product_id BIGINT, new_quantity INT, reorder_level INT")
 
 
+# -- ledger changes per product and day ---------------------------------------
+
+CHANGE_PARTS = "name STRING, day DATE, change BIGINT, movements BIGINT"
+
+
+def start_daily_changes(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                        available_now: bool = True, files_per_trigger: int | None = None):
+    """Sum the changes of new ledger files per product name and day."""
+    ledger = table_stream(spark, source, "stock_history", files_per_trigger)
+    return run_feed(ledger.writeStream.foreachBatch(_partial_writer(sink, daily_changes)), checkpoint, available_now)
+
+
+def daily_change_table(spark: SparkSession, sink: str) -> DataFrame:
+    """One row per product name and day, summed over all files read so far."""
+    return _read_parts(spark, sink, CHANGE_PARTS).groupBy("name", "day").agg(
+        F.sum("change").cast("bigint").alias("change"), F.sum("movements").cast("bigint").alias("movements"))
+
+
 # -- ping counts per user and hour -------------------------------------------
 
 PING_PARTS = "username STRING, hour TIMESTAMP_NTZ, pings BIGINT, rejected BIGINT"

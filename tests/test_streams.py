@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from partsflow.operators.analytics import daily_changes, stock_level_series
 from partsflow.operators.forms import record_logins
 from partsflow.operators.stock import low_stock_alerts
 from partsflow.operators.workforce import activity_sessions
@@ -102,3 +103,15 @@ def test_session_stream_equals_batch_and_counts_late_events(spark, root_small):
         query = run()
     assert feeds.late_events(query) == 1
     assert spark_rows(feeds.activity_session_table(spark, f"{work}/sink")) == spark_rows(activity_sessions(pings, posts))
+
+
+def test_stock_levels_from_new_files_equal_a_full_run(spark, root_small):
+    ledger, products = read_table(spark, root_small, "stock_history"), read_table(spark, root_small, "products")
+    src = tempfile.mkdtemp(prefix="levels-src-")
+    work = tempfile.mkdtemp(prefix="levels-work-")
+    # Each file has rows of all days, so the later ones hold late rows.
+    for part in range(3):
+        _split(ledger.filter(F.col("id") % 3 == part), src, "stock_history", "id", [(0, 10 ** 12)])
+        feeds.start_daily_changes(spark, src, f"{work}/sink", f"{work}/ckpt")
+    got = spark_rows(stock_level_series(products, feeds.daily_change_table(spark, f"{work}/sink")))
+    assert got and got == spark_rows(stock_level_series(products, daily_changes(ledger)))
