@@ -30,12 +30,14 @@ from partsflow.sources.tables import TABLE_SCHEMAS
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` found in ``folder``:
-    ``<name>.parquet`` itself or any ``<name>*.parquet`` part file."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream the rows of table ``name`` found in ``folder``: ``<name>.parquet``
+    itself and any ``<name>*.parquet`` beside it, each a file or a folder of
+    part files."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("recursiveFileLookup", True)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    reader.parquet(folder)  # A missing folder is an error here; for a pattern, Spark would wait.
+    return reader.parquet(os.path.join(folder, f"{name}*.parquet"))
 
 
 def run_feed(query_builder, checkpoint: str, available_now: bool = True):

@@ -11,8 +11,9 @@ from partsflow.operators.analytics import daily_changes, stock_level_series
 from partsflow.operators.forms import record_logins
 from partsflow.operators.stock import low_stock_alerts
 from partsflow.operators.workforce import activity_sessions
+from partsflow.plans import streams
 from partsflow.plans.workforce import ingest_locations
-from partsflow.sources import read_table
+from partsflow.sources import TABLE_SCHEMAS, read_table
 from partsflow.streaming import feeds
 from tests.compare import spark_rows
 
@@ -115,3 +116,20 @@ def test_stock_levels_from_new_files_equal_a_full_run(spark, root_small):
         feeds.start_daily_changes(spark, src, f"{work}/sink", f"{work}/ckpt")
     got = spark_rows(stock_level_series(products, feeds.daily_change_table(spark, f"{work}/sink")))
     assert got and got == spark_rows(stock_level_series(products, daily_changes(ledger)))
+
+
+def test_session_stream_reads_tables_kept_as_folders(spark):
+    src, work = tempfile.mkdtemp(prefix="folders-src-"), tempfile.mkdtemp(prefix="folders-work-")
+    # Made-up events; the last one is so late that all other sessions are over.
+    at = lambda day, minute: dt.datetime(2024, 3, day) + dt.timedelta(minutes=minute)
+    pings = spark.createDataFrame([(name, "{}", at(1, 10 * i)) for name in ("ann", "bo") for i in range(6)], TABLE_SCHEMAS["location_pings"])
+    posts = spark.createDataFrame([(1, at(1, 60), "ann", "login", None, None), (2, at(1, 90), "bo", "login", None, None), (3, at(9, 0), "cy", "login", None, None)],
+                                  TABLE_SCHEMAS["form_posts"])
+    pings.repartition(3).write.parquet(f"{src}/location_pings.parquet")
+    posts.repartition(2).write.parquet(f"{src}/form_posts.parquet")
+    got = streams.stream_activity_sessions(spark, src, work=work)
+    assert sorted(map(tuple, got.collect())) == [("ann", at(1, 0), at(1, 60), 7), ("bo", at(1, 0), at(1, 50), 6), ("bo", at(1, 90), at(1, 90), 1)]
+    # A later run reads only part files that are new in the folder.
+    pings.limit(1).withColumn("logged_at", F.lit(at(20, 0))).write.mode("append").parquet(f"{src}/location_pings.parquet")
+    again = streams.stream_activity_sessions(spark, src, work=work)
+    assert sorted(map(tuple, again.exceptAll(got).collect())) == [("cy", at(9, 0), at(9, 0), 1)]
