@@ -62,11 +62,10 @@ def _partial_writer(path: str, result_of: Callable[[DataFrame], DataFrame]):
 
 def _read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The sink's rows; empty when the feed has not written anything yet."""
-    cols = [c.strip().split(" ")[0] for c in schema.split(",")]
     try:
-        return spark.read.parquet(path).select(*cols)
+        return spark.read.schema(schema).parquet(path).select(*[c.strip().split(" ")[0] for c in schema.split(",")])
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+        if "PATH_NOT_FOUND" not in str(err):
             raise
         return spark.createDataFrame([], schema)
 

@@ -133,3 +133,16 @@ def test_session_stream_reads_tables_kept_as_folders(spark):
     pings.limit(1).withColumn("logged_at", F.lit(at(20, 0))).write.mode("append").parquet(f"{src}/location_pings.parquet")
     again = streams.stream_activity_sessions(spark, src, work=work)
     assert sorted(map(tuple, again.exceptAll(got).collect())) == [("cy", at(9, 0), at(9, 0), 1)]
+
+
+def test_low_stock_stream_reads_a_ledger_folder_and_may_have_no_alert(spark):
+    src, work = tempfile.mkdtemp(prefix="ledger-src-"), tempfile.mkdtemp(prefix="ledger-work-")
+    product = (7, "Propeller", "part", 9, 2.5, 5)
+    spark.createDataFrame([product], TABLE_SCHEMAS["products"]).write.parquet(f"{src}/products.parquet")
+    moves = lambda levels: spark.createDataFrame(
+        [(i, 7, "Propeller", "ann", 9, level, level - 9, "2024-03-01 10:00:00", None, None, None, None, None) for i, level in levels], TABLE_SCHEMAS["stock_history"])
+    moves([(1, 8), (2, 5)]).repartition(2).write.parquet(f"{src}/stock_history.parquet")
+    none = streams.stream_low_stock(spark, src, work=work)
+    assert none.columns == ["id", "product_id", "new_quantity", "reorder_level"] and none.collect() == []
+    moves([(3, 4), (4, 6), (5, 0)]).repartition(2).write.mode("append").parquet(f"{src}/stock_history.parquet")
+    assert sorted(map(tuple, streams.stream_low_stock(spark, src, work=work).collect())) == [(3, 7, 4, 5), (5, 7, 0, 5)]
